@@ -266,3 +266,29 @@ def refresh_devices(spark: SparkSession, folder: str) -> DataFrame:
 def key_report(df: DataFrame, table: str) -> DataFrame:
     """The rule breaks of ``df`` as a report instead of an exception."""
     return check_keys(df, table)
+
+
+def _merge_dimension(spark: SparkSession, name: str, schema, rows: DataFrame, key: str) -> DataFrame:
+    """Merge ``rows`` into the stored dimension ``name`` of a new store: changed
+    keys are updated, new keys inserted, the rest kept."""
+    from encore.operators.dimensions import merge_dimension
+    store = fresh_store(spark, name)
+    store.register(name, schema)
+    store.ensure(name)
+    merged = merge_dimension(store.read(name), rows, key)
+    store.replace(name, merged)
+    return store.read(name)
+
+
+def track_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the track dimension from every feed into a stored dimension."""
+    from encore.plans.reports import track_dimension_rows
+    rows = track_dimension_rows(spark, folder)
+    return _merge_dimension(spark, "track_dimension", rows.schema, rows, "track_id")
+
+
+def artist_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the artist dimension from every feed into a stored dimension."""
+    from encore.plans.reports import artist_dimension_rows
+    rows = artist_dimension_rows(spark, folder)
+    return _merge_dimension(spark, "artist_dimension", rows.schema, rows, "artist_id")

@@ -36,6 +36,11 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._schemas: dict = {}
+
+    def register(self, name: str, schema) -> None:
+        """Declare the schema of a table that is not one of the built tables."""
+        self._schemas[name] = schema
 
     # -- versions ------------------------------------------------------------
 
@@ -58,6 +63,8 @@ class TableStore:
         return bool(self._versions(name))
 
     def schema(self, name: str):
+        if name in self._schemas:
+            return self._schemas[name]
         return S.BUILT_TABLES.get(name) or S.QUARANTINE
 
     # -- reads ---------------------------------------------------------------
