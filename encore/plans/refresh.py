@@ -41,6 +41,7 @@ class Refresh:
     def __init__(self, spark: SparkSession, folder: str, store: TableStore, seed_genres: bool = True):
         self.spark = spark
         self.feeds = Feeds(spark, folder)
+        self._latest_refresh: dict[str, DataFrame] = {}
         self.store = store
         if seed_genres and not store.exists("artist_genres"):
             # The stored dimension starts from the landed seed.
@@ -51,7 +52,7 @@ class Refresh:
     def recent_plays(self) -> None:
         """Replace the recently-played rows of every listener with a usable poll."""
         responses = self.feeds.responses("play_polls")
-        rows = P.latest_poll_items(responses).select(*P.PLAY_COLUMNS)
+        rows = P.latest_poll_items(responses).select(*P.PLAY_COLUMNS).checkpoint(eager=True)
         polled = responses.where(F.col("kind").isin("empty", "ok")).select("account_id").distinct()
         self.store.replace_accounts("recently_played", validated(rows, "recently_played"), polled)
 
@@ -59,10 +60,13 @@ class Refresh:
         """Insert the first-landed copy of every play whose key is not stored.
         Keys are unique and non-null by construction (one winner per key, null
         times left out), so no separate key check runs. Returns the row count."""
-        self.store.ensure("listening_history")
         batch = P.history_rows(self.feeds.items if items is None else items)
-        fresh = P.new_plays(batch, self.store.read("listening_history"))
-        self.store.append("listening_history", fresh)
+        if not self.store.exists("listening_history"):
+            # Creating the table: every key of the batch is unseen.
+            self.store.replace("listening_history", batch)
+        else:
+            fresh = P.new_plays(batch, self.store.read("listening_history"))
+            self.store.append("listening_history", fresh)
         return self.store.count("listening_history")
 
     def replay_recent_plays(self) -> DataFrame:
@@ -81,9 +85,14 @@ class Refresh:
         """Replace the ranking of every listener with a complete refresh. A
         listener whose refresh breaks the table's rules keeps its old ranking."""
         responses = self.feeds.responses(table)
-        rows = R.current_ranking(responses, table).drop("polled_at")
+        # Materialise the (small) refresh list and the ranking rows once: the
+        # key check, the account selection and the write all read them.
+        latest = R.latest_complete_refresh(responses, table).checkpoint(eager=True)
+        self._latest_refresh[table] = latest
+        rows = R.FLATTEN[table](R.ranked_items(R.refresh_pages(responses, table, latest), table))
+        rows = rows.drop("polled_at").checkpoint(eager=True)
         built = R.BUILT[table]
-        refreshed = R.latest_complete_refresh(responses, table).select("account_id")
+        refreshed = latest.select("account_id")
         bad = self._accounts_breaking(rows, built)
         rows = rows.join(bad, "account_id", "left_anti")
         refreshed = refreshed.join(bad, "account_id", "left_anti")
@@ -102,7 +111,15 @@ class Refresh:
     def record_refresh(self) -> None:
         """Set each refreshed listener's refresh time per ranking table."""
         self.store.ensure("table_refresh_log")
-        log = R.refresh_log_rows(self.feeds.responses(R.TRACKS), self.feeds.responses(R.ARTISTS))
+        parts = []
+        for table in (R.TRACKS, R.ARTISTS):
+            latest = self._latest_refresh.get(table)
+            if latest is None:
+                latest = R.latest_complete_refresh(self.feeds.responses(table), table)
+            parts.append(latest.select(
+                "account_id", F.lit(R.BUILT[table]).alias("table_name"),
+                F.date_trunc("millisecond", "polled_at").alias("refreshed_at_utc")))
+        log = parts[0].unionByName(parts[1])
         self.store.upsert("table_refresh_log", validated(log, "table_refresh_log"),
                           ["account_id", "table_name"])
 
@@ -118,7 +135,7 @@ class Refresh:
         universe = G.artist_universe(self.store.read("listening_history"),
                                      self.store.read("top_tracks"), self.store.read("top_artists"))
         missing = G.artists_missing_genres(universe, stored)
-        added = G.enrich_genres(missing, self.feeds.name_genres)
+        added = G.enrich_genres(missing, self.feeds.name_genres).checkpoint(eager=True)
         added = validated(added, "artist_genres")
         if not added.isEmpty():
             self.store.append("artist_genres", added)
@@ -127,13 +144,13 @@ class Refresh:
     # -- snapshots -----------------------------------------------------------------
 
     def playback(self) -> None:
-        latest = SN.latest_poll(self.feeds.responses("playback_polls"), "playback_polls")
+        latest = SN.latest_poll(self.feeds.responses("playback_polls"), "playback_polls").checkpoint(eager=True)
         rows = SN.flatten_playback(latest)
         self.store.replace_accounts("current_playback", validated(rows, "current_playback"),
                                     latest.select("account_id"))
 
     def queue(self) -> None:
-        latest = SN.latest_poll(self.feeds.responses("queue_polls"), "queue_polls")
+        latest = SN.latest_poll(self.feeds.responses("queue_polls"), "queue_polls").checkpoint(eager=True)
         rows = SN.flatten_queue(latest)
         self.store.replace_accounts("play_queue", validated(rows, "play_queue"),
                                     latest.select("account_id"))
@@ -142,7 +159,7 @@ class Refresh:
         """Replace device lists from each listener's latest valid, non-empty poll;
         validity (names present, short, unique) is checked per poll, so a bad
         poll is skipped instead of failing the write."""
-        latest = SN.latest_valid_devices(self.feeds.responses("device_polls"))
+        latest = SN.latest_valid_devices(self.feeds.responses("device_polls")).checkpoint(eager=True)
         rows = SN.flatten_devices(latest)
         self.store.replace_accounts("available_devices", validated(rows, "available_devices"),
                                     latest.select("account_id"))
@@ -161,6 +178,7 @@ class Refresh:
         self.playback()
         self.queue()
         self.devices()
+        self.feeds.release()
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
@@ -193,12 +211,14 @@ def merge_history(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every landed poll into a new history table; the stored history."""
     r = Refresh(spark, folder, fresh_store(spark, "history"), seed_genres=False)
     r.merge_history()
+    r.feeds.release()
     return r.store.read("listening_history")
 
 
 def refresh_recent_plays(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "recent"), seed_genres=False)
     r.recent_plays()
+    r.feeds.release()
     return r.store.read("recently_played")
 
 
@@ -207,13 +227,16 @@ def replay_recent_plays(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "replay"), seed_genres=False)
     r.recent_plays()
     r.merge_history()
-    return r.replay_recent_plays()
+    out = r.replay_recent_plays()
+    r.feeds.release()
+    return out
 
 
 def refresh_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "rankings"), seed_genres=False)
     r.ranking(R.TRACKS)
     r.record_refresh()
+    r.feeds.release()
     return r.store.read("top_tracks")
 
 
@@ -221,6 +244,7 @@ def refresh_top_artists(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "rankings"), seed_genres=False)
     r.ranking(R.ARTISTS)
     r.record_refresh()
+    r.feeds.release()
     return r.store.read("top_artists")
 
 
@@ -229,6 +253,7 @@ def record_refresh(spark: SparkSession, folder: str) -> DataFrame:
     r.ranking(R.TRACKS)
     r.ranking(R.ARTISTS)
     r.record_refresh()
+    r.feeds.release()
     return r.store.read("table_refresh_log")
 
 
@@ -240,6 +265,7 @@ def enrich_genres(spark: SparkSession, folder: str) -> DataFrame:
     r.ranking(R.ARTISTS)
     seed = r.store.read("artist_genres")
     r.enrich_genres()
+    r.feeds.release()
     added = r.store.read("artist_genres").join(seed.select("artist_id", "genre"),
                                                ["artist_id", "genre"], "left_anti")
     return added.select("artist_id", "artist", "genre")
@@ -248,18 +274,21 @@ def enrich_genres(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_playback(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "playback"), seed_genres=False)
     r.playback()
+    r.feeds.release()
     return r.store.read("current_playback")
 
 
 def refresh_queue(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "queue"), seed_genres=False)
     r.queue()
+    r.feeds.release()
     return r.store.read("play_queue")
 
 
 def refresh_devices(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "devices"), seed_genres=False)
     r.devices()
+    r.feeds.release()
     return r.store.read("available_devices")
 
 

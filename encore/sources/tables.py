@@ -143,8 +143,19 @@ def check_keys(df: DataFrame, table: str) -> DataFrame:
 
 def validated(df: DataFrame, table: str) -> DataFrame:
     """``df`` after checking ``table``'s rules; raises ``KeyViolation`` and writes
-    nothing if any row breaks them. The check is one small aggregate job."""
-    bad = check_keys(df, table).limit(5).collect()
+    nothing if any row breaks them. Nulls and lengths are counted in one
+    aggregate pass, repeated keys in one grouped pass."""
+    key = S.TABLE_KEYS[table]
+    counts = []
+    for c in dict.fromkeys(key + S.REQUIRED.get(table, [])):
+        counts.append(F.sum(F.col(c).isNull().cast("int")).alias(f"null_key:{c}"))
+    for c, limit in S.LENGTH_LIMITS.get(table, {}).items():
+        counts.append(F.sum((F.length(c) > limit).cast("int")).alias(f"too_long:{c}"))
+    found = df.agg(*counts).first().asDict() if counts else {}
+    bad = {k: v for k, v in found.items() if v}
+    dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
+    if dup:
+        bad["duplicate_key:" + ",".join(key)] = tuple(dup[0])
     if bad:
-        raise KeyViolation(f"{table}: {[tuple(r) for r in bad]}")
+        raise KeyViolation(f"{table}: {bad}")
     return df
