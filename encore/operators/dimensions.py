@@ -94,14 +94,15 @@ def track_sightings_raw(plays: DataFrame, top_tracks: DataFrame, queue: DataFram
 
 def artist_dimension(sightings: DataFrame, genres: DataFrame) -> DataFrame:
     """One row per artist id: the name of the latest sighting (smallest name on
-    ties), the number of distinct names, first and last sighting, and the
+    ties, a known name before a missing one), the number of distinct names, first and last sighting, and the
     artist's distinct genres sorted ascending (empty when none)."""
     # Reduce to one row per (id, name) first: a popular artist is sighted in
     # most responses, but has only a name or two.
     per_name = sightings.groupBy("artist_id", "artist").agg(
         F.min("polled_at").alias("first_seen"), F.max("polled_at").alias("last_seen"))
     dim = per_name.groupBy("artist_id").agg(
-        F.min_by("artist", F.struct((-F.unix_micros("last_seen")).alias("t"), F.col("artist"))).alias("artist"),
+        F.min_by("artist", F.struct((-F.unix_micros("last_seen")).alias("t"),
+                                    F.col("artist").isNull().alias("n"), F.col("artist"))).alias("artist"),
         F.count("artist").alias("n_names"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     g = (genres.where(F.col("artist_id").isNotNull() & F.col("genre").isNotNull())

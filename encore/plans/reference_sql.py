@@ -205,7 +205,7 @@ SELECT {PLAY_COLS} FROM one"""
 
 GENRES_FROM_TAGS_SQL = f"""
 WITH usable AS (
-  SELECT artist, polled_at, landed_at, payload FROM tag_responses
+  SELECT artist, polled_at, landed_at, response_id, payload FROM tag_responses
   WHERE payload IS NULL OR (json_valid(payload) AND json_type(payload) = 'OBJECT')),
 latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist ORDER BY polled_at DESC, landed_at DESC) AS rn
@@ -403,6 +403,247 @@ SELECT table_name, subject, polled_at, time_range, page_offset, count(*) AS n_ro
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
 FROM rows GROUP BY table_name, subject, polled_at, time_range, page_offset HAVING count(*) >= 2"""
 
+# --- more snapshots ------------------------------------------------------------
+
+
+def _round_tenths(x: str) -> str:
+    """Round double ``x`` to one decimal from its exact binary value:
+    ``y = 8x + 2x`` is ``10x`` rounded once and ``e`` its exact error, which
+    decides only when ``y`` lies on a half."""
+    y = f"(({x}) * CAST(8 AS DOUBLE) + ({x}) * CAST(2 AS DOUBLE))"
+    e = f"(({x}) * CAST(2 AS DOUBLE) - ({y} - ({x}) * CAST(8 AS DOUBLE)))"
+    return (f"(CASE WHEN {y} - floor({y}) = 0.5 AND {e} > 0 THEN ceil({y}) "
+            f"WHEN {y} - floor({y}) = 0.5 AND {e} < 0 THEN floor({y}) "
+            f"ELSE round_even({y}, 0) END) / CAST(10 AS DOUBLE)")
+
+
+_PCT = ("CASE WHEN CAST(payload->>'$.item.duration_ms' AS BIGINT) <> 0 THEN "
+        "CAST(payload->>'$.progress_ms' AS DOUBLE) / CAST(payload->>'$.item.duration_ms' AS DOUBLE) * 100 END")
+
+REFRESH_PLAYBACK_SQL = f"""WITH {_latest_usable('playback_polls')}
+SELECT account_id, date_trunc('second', polled_at) AS observed_at_utc,
+       payload->>'$.item.name' AS track_name, payload->>'$.item.artists[0].name' AS artist,
+       payload->>'$.item.id' AS track_id, payload->>'$.item.album.name' AS album,
+       payload->>'$.item.album.images[0].url' AS album_art_url,
+       payload->>'$.device.id' AS device_id, payload->>'$.device.name' AS device_name,
+       payload->>'$.device.type' AS device_type, CAST(payload->>'$.is_playing' AS BOOLEAN) AS is_playing,
+       CAST(payload->>'$.progress_ms' AS BIGINT) AS progress_ms,
+       CAST(payload->>'$.item.duration_ms' AS BIGINT) AS duration_ms,
+       CAST({_round_tenths(_PCT)} AS DOUBLE) AS progress_pct,
+       CAST(payload->>'$.shuffle_state' AS BOOLEAN) AS shuffle_state,
+       payload->>'$.repeat_state' AS repeat_state
+FROM latest
+WHERE payload IS NOT NULL AND json_extract(payload, '$.item') IS NOT NULL
+  AND json_type(json_extract(payload, '$.item')) <> 'NULL'"""
+
+REFRESH_DEVICES_SQL = f"""
+WITH cand AS (
+  SELECT account_id, polled_at AT TIME ZONE 'UTC' AS polled_at, response_id, payload,
+         json_extract_string(payload, '$.devices[*].name') AS names
+  FROM device_polls WHERE {_OK}),
+valid AS (
+  SELECT * FROM cand
+  WHERE len(names) > 0 AND list_count(names) = len(names)
+    AND list_max(list_transform(names, lambda x: length(x))) <= 100
+    AND len(list_distinct(names)) = len(names)),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY polled_at DESC, response_id) AS rn
+                 FROM valid) WHERE rn = 1),
+d AS (SELECT account_id, polled_at, unnest(json_extract(payload, '$.devices[*]')) AS dev FROM latest)
+SELECT account_id, date_trunc('second', polled_at) AS observed_at_utc, dev->>'$.id' AS device_id,
+       dev->>'$.name' AS device_name, dev->>'$.type' AS device_type,
+       CAST(dev->>'$.is_active' AS BOOLEAN) AS is_active,
+       CAST(dev->>'$.is_private_session' AS BOOLEAN) AS is_private_session,
+       CAST(dev->>'$.is_restricted' AS BOOLEAN) AS is_restricted,
+       CAST(dev->>'$.volume_percent' AS INTEGER) AS volume_percent,
+       CAST(dev->>'$.supports_volume' AS BOOLEAN) AS supports_volume
+FROM d"""
+
+POLL_COVERAGE_GAPS_SQL = f"""WITH {PLAY_ITEMS_CTE},
+per_response AS (
+  SELECT response_id, account_id, polled_at, count(*) AS n, min(played_at_utc) AS oldest,
+         max(played_at_utc) AS newest
+  FROM play_items GROUP BY response_id, account_id, polled_at),
+polls AS (
+  SELECT account_id, polled_at, max(n) AS n, min(oldest) AS oldest, max(newest) AS newest
+  FROM per_response GROUP BY account_id, polled_at),
+pairs AS (
+  SELECT *, lag(polled_at) OVER w AS prev_polled_at, lag(newest) OVER w AS prev_newest_play
+  FROM polls WINDOW w AS (PARTITION BY account_id ORDER BY polled_at))
+SELECT account_id, prev_polled_at, polled_at AS next_polled_at, prev_newest_play, oldest AS next_oldest_play
+FROM pairs WHERE prev_polled_at IS NOT NULL AND n >= 50 AND oldest > prev_newest_play"""
+
+# --- more genres -------------------------------------------------------------------
+
+GENRE_LISTENING_SHARE_SQL = f"""
+WITH hist AS ({MERGE_HISTORY_SQL}),
+added AS ({ENRICH_GENRES_SQL}),
+genres AS (SELECT DISTINCT artist_id, genre FROM (
+  SELECT artist_id, genre FROM known_genres UNION ALL SELECT artist_id, genre FROM added)),
+h AS (SELECT account_id, artist_id FROM hist WHERE artist_id IS NOT NULL),
+totals AS (SELECT account_id, count(*) AS total FROM h GROUP BY account_id),
+j AS (SELECT h.account_id, coalesce(g.genre, 'unassigned') AS genre
+      FROM h LEFT JOIN genres g ON g.artist_id = h.artist_id)
+SELECT j.account_id, j.genre, count(*) AS n_plays, count(*) / any_value(t.total) AS share
+FROM j JOIN totals t USING (account_id) GROUP BY j.account_id, j.genre"""
+
+ARTIST_NAME_CONFLICTS_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT artist_id, artist FROM (
+    SELECT artist_id, artist FROM ({MERGE_HISTORY_SQL})
+    UNION ALL SELECT artist_id, artist FROM ({REFRESH_TOP_TRACKS_SQL})
+    UNION ALL SELECT artist_id, artist FROM ({REFRESH_TOP_ARTISTS_SQL})
+    UNION ALL SELECT artist_id, artist FROM known_genres)
+  WHERE artist_id IS NOT NULL AND artist IS NOT NULL)
+SELECT artist_id, count(*) AS n_names, list_sort(list(artist)) AS names
+FROM pairs GROUP BY artist_id HAVING count(*) >= 2"""
+
+TAG_LOOKUP_REQUESTS_SQL = f"""
+WITH missing AS ({ARTISTS_MISSING_GENRES_SQL})
+SELECT artist_id, artist, replace(url_encode(artist), '%2F', '/') AS encoded_artist
+FROM missing m
+WHERE NOT EXISTS (
+  SELECT 1 FROM tag_responses t
+  WHERE t.artist = m.artist
+    AND (t.payload IS NULL OR (json_valid(t.payload) AND json_type(t.payload) = 'OBJECT')))"""
+
+# --- dimensions ----------------------------------------------------------------------
+
+_TRACK_SIGHTINGS = f"""
+resp_plays AS (SELECT * FROM play_polls WHERE {_OK}),
+resp_tops AS (SELECT * FROM top_track_pages WHERE {_OK}),
+resp_queue AS (SELECT * FROM queue_polls WHERE {_OK}),
+resp_playback AS (SELECT * FROM playback_polls WHERE {_OK}),
+sightings AS (
+  SELECT polled_at, landed_at, response_id, CAST(pos AS INTEGER) AS position, it->'$.track' AS t FROM (
+    SELECT polled_at, landed_at, response_id, unnest(json_extract(payload, '$.items[*]')) AS it,
+           unnest(range(CAST(json_array_length(payload, '$.items') AS BIGINT))) AS pos FROM resp_plays)
+  UNION ALL
+  SELECT polled_at, landed_at, response_id, CAST(pos AS INTEGER), it FROM (
+    SELECT polled_at, landed_at, response_id, unnest(json_extract(payload, '$.items[*]')) AS it,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.items'), 0) AS BIGINT))) AS pos FROM resp_tops)
+  UNION ALL
+  SELECT polled_at, landed_at, response_id, CAST(pos AS INTEGER), it FROM (
+    SELECT polled_at, landed_at, response_id, unnest(json_extract(payload, '$.queue[*]')) AS it,
+           unnest(range(CAST(coalesce(json_array_length(payload, '$.queue'), 0) AS BIGINT))) AS pos FROM resp_queue)
+  UNION ALL
+  SELECT polled_at, landed_at, response_id, -1, json_extract(payload, '$.currently_playing') FROM resp_queue
+  UNION ALL
+  SELECT polled_at, landed_at, response_id, -1, json_extract(payload, '$.item') FROM resp_playback)"""
+
+TRACK_DIMENSION_SQL = f"""
+WITH {_TRACK_SIGHTINGS},
+flat AS (
+  SELECT polled_at AT TIME ZONE 'UTC' AS polled_at, landed_at, response_id, position,
+         {_track("t")}
+  FROM sightings WHERE t IS NOT NULL AND json_type(t) = 'OBJECT'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY track_id
+                               ORDER BY polled_at DESC, landed_at DESC, response_id DESC, position) AS rn,
+         min(polled_at) OVER (PARTITION BY track_id) AS first_seen,
+         max(polled_at) OVER (PARTITION BY track_id) AS last_seen
+  FROM flat WHERE track_id IS NOT NULL)
+SELECT track_id, track_name, artist_id, artist, album_id, album, album_release_date, duration_ms,
+       explicit, popularity, first_seen, last_seen
+FROM ranked WHERE rn = 1"""
+
+ARTIST_DIMENSION_SQL = f"""
+WITH {_TRACK_SIGHTINGS},
+artists AS (
+  SELECT polled_at AT TIME ZONE 'UTC' AS polled_at, unnest(json_extract(t, '$.artists[*]')) AS a
+  FROM sightings WHERE t IS NOT NULL AND json_type(t) = 'OBJECT'
+  UNION ALL
+  SELECT polled_at AT TIME ZONE 'UTC', unnest(json_extract(payload, '$.items[*]'))
+  FROM top_artist_pages WHERE {_OK}),
+s AS (SELECT polled_at, a->>'$.id' AS artist_id, a->>'$.name' AS artist FROM artists),
+named AS (
+  SELECT artist_id, artist FROM (
+    SELECT artist_id, artist, row_number() OVER (PARTITION BY artist_id
+                                                 ORDER BY polled_at DESC, artist ASC NULLS LAST) AS rn
+    FROM s WHERE artist_id IS NOT NULL) WHERE rn = 1),
+agg AS (SELECT artist_id, count(DISTINCT artist) AS n_names, min(polled_at) AS first_seen,
+               max(polled_at) AS last_seen FROM s WHERE artist_id IS NOT NULL GROUP BY artist_id),
+added AS ({ENRICH_GENRES_SQL}),
+g AS (SELECT artist_id, list_sort(list(DISTINCT genre)) AS genres FROM (
+        SELECT artist_id, genre FROM known_genres UNION ALL SELECT artist_id, genre FROM added)
+      WHERE genre IS NOT NULL GROUP BY artist_id)
+SELECT a.artist_id, n.artist, a.n_names, a.first_seen, a.last_seen,
+       coalesce(g.genres, CAST([] AS VARCHAR[])) AS genres
+FROM agg a JOIN named n USING (artist_id) LEFT JOIN g USING (artist_id)"""
+
+# --- key checks and counts -------------------------------------------------------------
+
+KEY_VIOLATIONS_SQL = f"""
+WITH plays AS (
+  SELECT response_id, unnest(json_extract(payload, '$.items[*]')) AS it,
+         unnest(range(CAST(json_array_length(payload, '$.items') AS BIGINT))) AS pos
+  FROM (SELECT DISTINCT response_id, payload FROM play_polls WHERE {_OK})),
+tracks AS (
+  SELECT response_id, unnest(json_extract(payload, '$.items[*]')) AS it,
+         unnest(range(CAST(coalesce(json_array_length(payload, '$.items'), 0) AS BIGINT))) AS pos
+  FROM (SELECT DISTINCT response_id, payload FROM top_track_pages WHERE {_OK})),
+artists AS (
+  SELECT response_id, unnest(json_extract(payload, '$.items[*]')) AS it,
+         unnest(range(CAST(coalesce(json_array_length(payload, '$.items'), 0) AS BIGINT))) AS pos
+  FROM (SELECT DISTINCT response_id, payload FROM top_artist_pages WHERE {_OK})),
+devices AS (
+  SELECT response_id, unnest(json_extract(payload, '$.devices[*]')) AS it,
+         unnest(range(CAST(coalesce(json_array_length(payload, '$.devices'), 0) AS BIGINT))) AS pos
+  FROM (SELECT DISTINCT response_id, payload FROM device_polls WHERE {_OK})),
+tags AS (
+  SELECT response_id, unnest(json_extract_string(payload, '$.toptags.tag[*].name')) AS tag,
+         unnest(range(CAST(coalesce(json_array_length(payload, '$.toptags.tag'), 0) AS BIGINT))) AS pos
+  FROM (SELECT DISTINCT response_id, payload FROM tag_responses WHERE {_OK})),
+kept AS (
+  SELECT response_id, genre, row_number() OVER (PARTITION BY response_id ORDER BY p) AS genre_rank FROM (
+    SELECT response_id, lower(tag) AS genre, min(pos) AS p FROM tags WHERE pos < 5 AND tag IS NOT NULL
+    GROUP BY response_id, lower(tag)))
+SELECT 'listening_history' AS table_name, 'null_key' AS rule, 'played_at_utc' AS column_name, response_id,
+       CAST(pos + 1 AS INTEGER) AS position, it->>'$.played_at' AS value
+FROM plays WHERE try_cast(it->>'$.played_at' AS TIMESTAMPTZ) IS NULL
+UNION ALL
+SELECT 'top_tracks', CASE WHEN it->>'$.artists[0].id' IS NULL THEN 'null_key' ELSE 'too_long' END, 'artist_id',
+       response_id, CAST(pos + 1 AS INTEGER), it->>'$.artists[0].id'
+FROM tracks WHERE it->>'$.artists[0].id' IS NULL OR length(it->>'$.artists[0].id') > 255
+UNION ALL
+SELECT 'top_tracks', CASE WHEN it->>'$.id' IS NULL THEN 'null_key' ELSE 'too_long' END, 'track_id',
+       response_id, CAST(pos + 1 AS INTEGER), it->>'$.id'
+FROM tracks WHERE it->>'$.id' IS NULL OR length(it->>'$.id') > 255
+UNION ALL
+SELECT 'top_artists', CASE WHEN it->>'$.id' IS NULL THEN 'null_key' ELSE 'too_long' END, 'artist_id',
+       response_id, CAST(pos + 1 AS INTEGER), it->>'$.id'
+FROM artists WHERE it->>'$.id' IS NULL OR length(it->>'$.id') > 255
+UNION ALL
+SELECT 'available_devices', CASE WHEN it->>'$.name' IS NULL THEN 'null_key' ELSE 'too_long' END, 'device_name',
+       response_id, CAST(pos + 1 AS INTEGER), it->>'$.name'
+FROM devices WHERE it->>'$.name' IS NULL OR length(it->>'$.name') > 100
+UNION ALL
+SELECT 'available_devices', 'duplicate_key', 'device_name', response_id, CAST(NULL AS INTEGER), it->>'$.name'
+FROM devices WHERE it->>'$.name' IS NOT NULL GROUP BY response_id, it->>'$.name' HAVING count(*) > 1
+UNION ALL
+SELECT 'artist_genres', 'too_long', 'genre', response_id, CAST(genre_rank AS INTEGER), genre
+FROM kept WHERE length(genre) > 255"""
+
+ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS n_rows"
+    for name, sql in [
+        ("recently_played", REFRESH_RECENT_PLAYS_SQL),
+        ("listening_history", MERGE_HISTORY_SQL),
+        ("artist_genres", "SELECT artist_id FROM known_genres UNION ALL SELECT artist_id FROM ("
+                          + ENRICH_GENRES_SQL + ")"),
+        ("top_tracks", REFRESH_TOP_TRACKS_SQL),
+        ("top_artists", REFRESH_TOP_ARTISTS_SQL),
+        ("current_playback", REFRESH_PLAYBACK_SQL),
+        ("play_queue", REFRESH_QUEUE_SQL),
+        ("available_devices", REFRESH_DEVICES_SQL),
+        ("table_refresh_log", RECORD_REFRESH_SQL),
+    ])
+
+# Stream jobs end equal to their batch counterparts; the genre stream takes the
+# first-landed usable reply for each name instead of the latest.
+STREAM_GENRE_ENRICHMENT_SQL = ENRICH_GENRES_SQL.replace(
+    "ORDER BY polled_at DESC, landed_at DESC", "ORDER BY landed_at, response_id")
+
 # Query name -> SQL stating its result.
 REFERENCE_SQL: dict[str, str] = {
     "merge_history": MERGE_HISTORY_SQL,
@@ -445,4 +686,21 @@ REFERENCE_SQL: dict[str, str] = {
     "quarantine_bad_responses": QUARANTINE_BAD_RESPONSES_SQL,
     "late_landings": LATE_LANDINGS_SQL,
     "duplicate_landings": DUPLICATE_LANDINGS_SQL,
+    "refresh_playback": REFRESH_PLAYBACK_SQL,
+    "refresh_devices": REFRESH_DEVICES_SQL,
+    "poll_coverage_gaps": POLL_COVERAGE_GAPS_SQL,
+    "genre_listening_share": GENRE_LISTENING_SHARE_SQL,
+    "artist_name_conflicts": ARTIST_NAME_CONFLICTS_SQL,
+    "tag_lookup_requests": TAG_LOOKUP_REQUESTS_SQL,
+    "track_dimension": TRACK_DIMENSION_SQL,
+    "artist_dimension": ARTIST_DIMENSION_SQL,
+    "key_violations": KEY_VIOLATIONS_SQL,
+    "row_counts": ROW_COUNTS_SQL,
+    "refresh_all": ROW_COUNTS_SQL,
+    "stream_history": MERGE_HISTORY_SQL,
+    "stream_daily_listening": DAILY_LISTENING_SQL,
+    "stream_quarantine": QUARANTINE_BAD_RESPONSES_SQL,
+    "stream_snapshots": REFRESH_PLAYBACK_SQL,
+    "stream_rankings": REFRESH_TOP_TRACKS_SQL,
+    "stream_genre_enrichment": STREAM_GENRE_ENRICHMENT_SQL,
 }
