@@ -232,7 +232,8 @@ SINGLE_GENRE_ARTISTS_SQL = """SELECT g.genre, t.artist_id, t.artist, t.genre_cou
 # --- rankings --------------------------------------------------------------------
 
 
-def _complete_refresh_cte(table: str, n_offsets: int, depth: int, item_cols: str) -> str:
+def _complete_refresh_cte(table: str, n_offsets: int, depth: int, item_cols: str,
+                          chosen: str = "latest") -> str:
     return f"""
 pages AS (
   SELECT account_id, polled_at AT TIME ZONE 'UTC' AS polled_at, time_range, page_offset, response_id, payload
@@ -246,7 +247,7 @@ latest AS (SELECT account_id, max(polled_at) AS polled_at FROM complete GROUP BY
 one_page AS (
   SELECT * FROM (SELECT p.*, row_number() OVER (PARTITION BY p.account_id, p.polled_at, time_range, page_offset
                                                 ORDER BY response_id) AS rn
-                 FROM pages p JOIN latest USING (account_id, polled_at)) WHERE rn = 1),
+                 FROM pages p JOIN {chosen} USING (account_id, polled_at)) WHERE rn = 1),
 raw AS (
   SELECT account_id, polled_at, time_range, page_offset,
          unnest(json_extract(payload, '$.items[*]')) AS item,
@@ -644,6 +645,20 @@ ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 STREAM_GENRE_ENRICHMENT_SQL = ENRICH_GENRES_SQL.replace(
     "ORDER BY polled_at DESC, landed_at DESC", "ORDER BY landed_at, response_id")
 
+RANKING_HISTORY_TRACKS_SQL = f"""WITH {_complete_refresh_cte('top_track_pages', 10, 500, _TRACK_ITEM, chosen='complete')}
+SELECT account_id, polled_at, time_range, rank, track_id, track_name, artist_id FROM ranked"""
+
+RANKING_MOVEMENT_SQL = f"""WITH {_complete_refresh_cte('top_track_pages', 10, 500, _TRACK_ITEM, chosen='complete')},
+best AS (SELECT account_id, time_range, polled_at, track_id, min(rank) AS rank FROM ranked
+         WHERE track_id IS NOT NULL GROUP BY 1, 2, 3, 4),
+prev AS (SELECT account_id, polled_at, lag(polled_at) OVER (PARTITION BY account_id ORDER BY polled_at) AS prev_at
+         FROM complete)
+SELECT b.account_id, b.time_range, b.polled_at, b.track_id, CAST(b.rank AS INTEGER) AS rank,
+       CAST(o.rank AS INTEGER) AS previous_rank, CAST(o.rank - b.rank AS INTEGER) AS change
+FROM best b JOIN prev p USING (account_id, polled_at)
+LEFT JOIN best o ON o.account_id = b.account_id AND o.time_range = b.time_range
+                AND o.polled_at = p.prev_at AND o.track_id = b.track_id"""
+
 # Query name -> SQL stating its result.
 REFERENCE_SQL: dict[str, str] = {
     "merge_history": MERGE_HISTORY_SQL,
@@ -703,4 +718,6 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_snapshots": REFRESH_PLAYBACK_SQL,
     "stream_rankings": REFRESH_TOP_TRACKS_SQL,
     "stream_genre_enrichment": STREAM_GENRE_ENRICHMENT_SQL,
+    "ranking_history_tracks": RANKING_HISTORY_TRACKS_SQL,
+    "ranking_movement": RANKING_MOVEMENT_SQL,
 }
