@@ -65,18 +65,18 @@ class Refresh:
             # Creating the table: every key of the batch is unseen.
             self.store.replace("listening_history", batch)
         else:
-            fresh = P.new_plays(batch, self.store.read("listening_history"))
-            self.store.append("listening_history", fresh)
+            self._insert_unseen(batch)
         return self.store.count("listening_history")
 
+    def _insert_unseen(self, batch: DataFrame) -> None:
+        insert_unseen_plays(self.store, batch)
+
     def replay_recent_plays(self) -> DataFrame:
         """Merge the stored recently-played rows into the history again, reading
         no landed responses; after a normal run it inserts nothing."""
         self.store.ensure("listening_history")
         self.store.ensure("artist_genres")
-        stored = self.store.read("recently_played")
-        fresh = P.new_plays(stored, self.store.read("listening_history"))
-        self.store.append("listening_history", fresh)
+        self._insert_unseen(self.store.read("recently_played"))
         return self.store.read("listening_history")
 
     # -- rankings ------------------------------------------------------------------
@@ -190,6 +190,24 @@ class Refresh:
         return out
 
 
+def insert_unseen_plays(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Append the rows of ``batch`` (one per key) whose key the stored history
+    lacks, and return them.
+
+    The stored history is partitioned by play date, and a key fixes its date,
+    so only the batch's dates are read. The batch is cut from its lineage
+    first; its distinct dates (bounded by the calendar span of one batch) are
+    collected and prune the history scan to those partitions.
+    """
+    store.ensure("listening_history")
+    batch = batch.checkpoint(eager=True)
+    days = [r[0] for r in batch.select("played_at_date_utc").distinct().collect()]
+    stored = store.read("listening_history").where(F.col("played_at_date_utc").isin(days))
+    fresh = P.new_plays(batch, stored).checkpoint(eager=True)
+    store.append("listening_history", fresh)
+    return fresh
+
+
 def fresh_store(spark: SparkSession, name: str) -> TableStore:
     """An empty table store in a new folder under the shared checkpoint folder."""
     return TableStore(spark, work_folder(spark, name))

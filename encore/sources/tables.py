@@ -27,6 +27,16 @@ class KeyViolation(ValueError):
     """A batch breaks the key, not-null or length rules of its table."""
 
 
+# Tables stored in one folder per value of these columns, so that jobs reading
+# a few days of history only list and scan those days.
+PARTITIONING: dict[str, list[str]] = {"listening_history": ["played_at_date_utc"]}
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """``df`` with exactly the columns of ``schema``, in its order and types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -70,12 +80,22 @@ class TableStore:
     # -- reads ---------------------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
-        """The current version of ``name``; an absent table reads as empty."""
+        """The current version of ``name``; an absent table reads as empty.
+        Columns come back in the declared order and types."""
         versions = self._versions(name)
         schema = self.schema(name)
         if not versions:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._version_path(name, versions[-1]))
+        path = self._version_path(name, versions[-1])
+        return conform(self.spark.read.schema(schema).option("basePath", path).parquet(path), schema)
+
+    def _writer(self, name: str, df: DataFrame):
+        parts = PARTITIONING.get(name, [])
+        out = conform(df, self.schema(name))
+        if parts:
+            # Each task writes at most one file per partition value it holds.
+            out = out.sortWithinPartitions(*parts)
+        return out.write.partitionBy(*parts) if parts else out.write
 
     # -- writes --------------------------------------------------------------
 
@@ -87,8 +107,7 @@ class TableStore:
     def _write_version(self, name: str, df: DataFrame) -> None:
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
-        cols = [f.name for f in self.schema(name).fields]
-        df.select(*cols).write.mode("errorifexists").parquet(self._version_path(name, nxt))
+        self._writer(name, df).mode("errorifexists").parquet(self._version_path(name, nxt))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Write ``df`` as the new contents of ``name`` (a new version)."""
@@ -97,9 +116,7 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to the current version of ``name``, creating it if absent."""
         self.ensure(name)
-        cols = [f.name for f in self.schema(name).fields]
-        df.select(*cols).write.mode("append").parquet(
-            self._version_path(name, self._versions(name)[-1]))
+        self._writer(name, df).mode("append").parquet(self._version_path(name, self._versions(name)[-1]))
 
     def replace_accounts(self, name: str, new_rows: DataFrame, accounts: DataFrame) -> None:
         """Replace the rows of the listed accounts only: other accounts' rows
