@@ -27,7 +27,7 @@ from encore.operators import plays as P
 from encore.operators import rankings as R
 from encore.operators import snapshots as SN
 from encore.plans.feeds import Feeds
-from encore.session import work_folder
+from encore.session import materialize, work_folder
 from encore.sources.tables import TableStore, check_keys, validated
 
 TABLE_ORDER = ["recently_played", "listening_history", "artist_genres", "top_tracks",
@@ -52,7 +52,7 @@ class Refresh:
     def recent_plays(self) -> None:
         """Replace the recently-played rows of every listener with a usable poll."""
         responses = self.feeds.responses("play_polls")
-        rows = P.latest_poll_items(responses).select(*P.PLAY_COLUMNS).checkpoint(eager=True)
+        rows = materialize(P.latest_poll_items(responses).select(*P.PLAY_COLUMNS))
         polled = responses.where(F.col("kind").isin("empty", "ok")).select("account_id").distinct()
         self.store.replace_accounts("recently_played", validated(rows, "recently_played"), polled)
 
@@ -87,10 +87,10 @@ class Refresh:
         responses = self.feeds.responses(table)
         # Materialise the (small) refresh list and the ranking rows once: the
         # key check, the account selection and the write all read them.
-        latest = R.latest_complete_refresh(responses, table).checkpoint(eager=True)
+        latest = materialize(R.latest_complete_refresh(responses, table))
         self._latest_refresh[table] = latest
         rows = R.FLATTEN[table](R.ranked_items(R.refresh_pages(responses, table, latest), table))
-        rows = rows.drop("polled_at").checkpoint(eager=True)
+        rows = materialize(rows.drop("polled_at"))
         built = R.BUILT[table]
         refreshed = latest.select("account_id")
         bad = self._accounts_breaking(rows, built)
@@ -135,7 +135,7 @@ class Refresh:
         universe = G.artist_universe(self.store.read("listening_history"),
                                      self.store.read("top_tracks"), self.store.read("top_artists"))
         missing = G.artists_missing_genres(universe, stored)
-        added = G.enrich_genres(missing, self.feeds.name_genres).checkpoint(eager=True)
+        added = materialize(G.enrich_genres(missing, self.feeds.name_genres))
         added = validated(added, "artist_genres")
         if not added.isEmpty():
             self.store.append("artist_genres", added)
@@ -144,13 +144,13 @@ class Refresh:
     # -- snapshots -----------------------------------------------------------------
 
     def playback(self) -> None:
-        latest = SN.latest_poll(self.feeds.responses("playback_polls"), "playback_polls").checkpoint(eager=True)
+        latest = materialize(SN.latest_poll(self.feeds.responses("playback_polls"), "playback_polls"))
         rows = SN.flatten_playback(latest)
         self.store.replace_accounts("current_playback", validated(rows, "current_playback"),
                                     latest.select("account_id"))
 
     def queue(self) -> None:
-        latest = SN.latest_poll(self.feeds.responses("queue_polls"), "queue_polls").checkpoint(eager=True)
+        latest = materialize(SN.latest_poll(self.feeds.responses("queue_polls"), "queue_polls"))
         rows = SN.flatten_queue(latest)
         self.store.replace_accounts("play_queue", validated(rows, "play_queue"),
                                     latest.select("account_id"))
@@ -159,7 +159,7 @@ class Refresh:
         """Replace device lists from each listener's latest valid, non-empty poll;
         validity (names present, short, unique) is checked per poll, so a bad
         poll is skipped instead of failing the write."""
-        latest = SN.latest_valid_devices(self.feeds.responses("device_polls")).checkpoint(eager=True)
+        latest = materialize(SN.latest_valid_devices(self.feeds.responses("device_polls")))
         rows = SN.flatten_devices(latest)
         self.store.replace_accounts("available_devices", validated(rows, "available_devices"),
                                     latest.select("account_id"))
@@ -200,10 +200,10 @@ def insert_unseen_plays(store: TableStore, batch: DataFrame) -> DataFrame:
     collected and prune the history scan to those partitions.
     """
     store.ensure("listening_history")
-    batch = batch.checkpoint(eager=True)
+    batch = materialize(batch)
     days = [r[0] for r in batch.select("played_at_date_utc").distinct().collect()]
     stored = store.read("listening_history").where(F.col("played_at_date_utc").isin(days))
-    fresh = P.new_plays(batch, stored).checkpoint(eager=True)
+    fresh = materialize(P.new_plays(batch, stored))
     store.append("listening_history", fresh)
     return fresh
 

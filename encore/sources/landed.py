@@ -82,9 +82,19 @@ class Landing:
         """Raw landed rows of ``table`` with the declared envelope schema."""
         return self._read(table, S.LANDED_TABLES[table][0])
 
+    def _spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan that yields fewer partitions than the cluster has cores
+        (a few large files) round-robin before the JSON parse, so parsing runs on
+        every core. Large landings already yield many more partitions than cores
+        and are left as they are."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     def responses(self, table: str) -> DataFrame:
         """Landed rows of ``table`` with the payload parsed and classified."""
-        return parse_payload(self.envelope(table), table)
+        return parse_payload(self._spread(self.envelope(table)), table)
 
     def usable(self, table: str) -> DataFrame:
         """Parsed responses a job may use (see ``is_usable``)."""

@@ -160,19 +160,21 @@ def check_keys(df: DataFrame, table: str) -> DataFrame:
 
 def validated(df: DataFrame, table: str) -> DataFrame:
     """``df`` after checking ``table``'s rules; raises ``KeyViolation`` and writes
-    nothing if any row breaks them. Nulls and lengths are counted in one
-    aggregate pass, repeated keys in one grouped pass."""
+    nothing if any row breaks them. One job: rows are grouped by key, and the
+    per-key counts of rows, nulls and over-long values are summed."""
     key = S.TABLE_KEYS[table]
-    counts = []
+    flags = {}
     for c in dict.fromkeys(key + S.REQUIRED.get(table, [])):
-        counts.append(F.sum(F.col(c).isNull().cast("int")).alias(f"null_key:{c}"))
+        flags[f"null_key:{c}"] = F.col(c).isNull()
     for c, limit in S.LENGTH_LIMITS.get(table, {}).items():
-        counts.append(F.sum((F.length(c) > limit).cast("int")).alias(f"too_long:{c}"))
-    found = df.agg(*counts).first().asDict() if counts else {}
-    bad = {k: v for k, v in found.items() if v}
-    dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        bad["duplicate_key:" + ",".join(key)] = tuple(dup[0])
+        flags[f"too_long:{c}"] = F.length(c) > limit
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(cond.cast("int")).alias(name) for name, cond in flags.items()])
+    totals = per_key.agg(
+        F.sum((F.col("_rows") > 1).cast("int")).alias("duplicate_key:" + ",".join(key)),
+        *[F.sum(F.col(name)).alias(name) for name in flags]).first().asDict()
+    bad = {k: v for k, v in totals.items() if v}
     if bad:
         raise KeyViolation(f"{table}: {bad}")
     return df
