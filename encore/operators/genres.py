@@ -158,7 +158,8 @@ def artist_name_conflicts(*pair_frames: DataFrame) -> DataFrame:
             .where(F.col("n_names") >= 2))
 
 
-def genre_guess(history: DataFrame, genres: DataFrame, targets: DataFrame, top_n: int = 3) -> DataFrame:
+def genre_guess(history: DataFrame, genres: DataFrame, targets: DataFrame, top_n: int = 3,
+                salts: int = 16) -> DataFrame:
     """Guess genres for ``targets`` (artist_id, artist) from the genres of the
     artists their listeners play.
 
@@ -168,6 +169,9 @@ def genre_guess(history: DataFrame, genres: DataFrame, targets: DataFrame, top_n
     plays of the target times the listener's share of the genre. The ``top_n``
     genres by score are returned with ``score`` normalised to sum to 1 per target.
     Profiles are aggregates per (listener, genre), so no pairs of plays are formed.
+    A listener who plays many target artists and many genres would put all of
+    their (target, genre) terms in one task, so the target side is salted by
+    artist into ``salts`` groups and the (small) profile is repeated per salt.
     """
     known = genres.where(F.col("genre") != UNKNOWN).select("artist_id", "genre").distinct()
     per_artist = (history.where(F.col("artist_id").isNotNull())
@@ -176,8 +180,11 @@ def genre_guess(history: DataFrame, genres: DataFrame, targets: DataFrame, top_n
                .groupBy("account_id", "genre").agg(F.sum("n").alias("g")))
     profile = profile.withColumn(
         "w", F.col("g") / F.sum("g").over(Window.partitionBy("account_id")))
-    target_plays = per_artist.join(targets.select("artist_id").distinct(), "artist_id")
-    scores = (target_plays.join(profile.select("account_id", "genre", "w"), "account_id")
+    target_plays = (per_artist.join(targets.select("artist_id").distinct(), "artist_id")
+                    .withColumn("_salt", F.pmod(F.xxhash64("artist_id"), F.lit(salts))))
+    salted_profile = profile.select("account_id", "genre", "w",
+                                    F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    scores = (target_plays.join(salted_profile, ["account_id", "_salt"])
               .groupBy("artist_id", "genre").agg(F.sum(F.col("n") * F.col("w")).alias("score")))
     w = Window.partitionBy("artist_id").orderBy(F.col("score").desc(), F.col("genre"))
     top = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)

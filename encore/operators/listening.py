@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.ordering import sliced_lag, sliced_running_count
 from encore.operators.plays import PLAY_COLUMNS
 
 
@@ -157,38 +158,19 @@ def listening_sessions(history: DataFrame, gap_minutes: float = 30.0) -> DataFra
     """Split each listener's history into sessions separated by pauses longer
     than ``gap_minutes`` (a pause of exactly the gap stays in the session).
 
-    A listener can hold a large share of all plays, so rows are ordered within
-    (listener, hour) slices instead of whole listeners:
-
-    1. inside each slice, the previous play time comes from ``lag``;
-    2. the first play of a slice looks back at the latest play of the listener's
-       earlier slices, read from a small per-slice summary;
-    3. session numbers are a running count of session starts: a per-slice count,
-       prefix-summed over the small summary, plus the running count inside the slice.
+    A listener can hold a large share of all plays, so the ordering runs inside
+    (listener, hour) slices: the previous play time and the running count of
+    session starts carry across slices through small per-slice summaries.
     """
     gap_us = int(gap_minutes * 60 * 1_000_000)
-    plays = history.select("account_id", "played_at_utc", "duration_min",
-                           F.date_trunc("hour", "played_at_utc").alias("_slice"))
-    in_slice = Window.partitionBy("account_id", "_slice").orderBy("played_at_utc")
-    plays = plays.withColumn("_prev", F.lag("played_at_utc").over(in_slice))
-
-    slices = plays.groupBy("account_id", "_slice").agg(
-        F.max("played_at_utc").alias("_last"))
-    by_slice = Window.partitionBy("account_id").orderBy("_slice")
-    slices = slices.withColumn("_before", F.lag("_last").over(by_slice))
-    plays = plays.join(slices.select("account_id", "_slice", "_before"), ["account_id", "_slice"])
-
-    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    hour = F.date_trunc("hour", "played_at_utc")
+    plays = history.select("account_id", "played_at_utc", "duration_min")
+    plays = sliced_lag(plays, ["account_id"], "played_at_utc", ["played_at_utc"], hour)
+    prev = F.col("prev_played_at_utc")
     starts = prev.isNull() | ((F.unix_micros("played_at_utc") - F.unix_micros(prev)) > gap_us)
     plays = plays.withColumn("_start", starts.cast("int"))
-
-    per_slice = plays.groupBy("account_id", "_slice").agg(F.sum("_start").alias("_n_starts"))
-    upto = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = per_slice.withColumn("_offset", F.coalesce(F.sum("_n_starts").over(upto), F.lit(0)))
-    running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = (plays.join(per_slice.select("account_id", "_slice", "_offset"), ["account_id", "_slice"])
-                .withColumn("session_no", (F.col("_offset") + F.sum("_start").over(running)).cast("int")))
-    return (numbered.groupBy("account_id", "session_no")
+    numbered = sliced_running_count(plays, ["account_id"], "played_at_utc", "_start", hour, "session_no")
+    return (numbered.groupBy("account_id", F.col("session_no").cast("int").alias("session_no"))
             .agg(F.min("played_at_utc").alias("session_start"),
                  F.max("played_at_utc").alias("session_end"),
                  F.count(F.lit(1)).alias("n_plays"),

@@ -7,12 +7,13 @@ themselves (conflicting reports of one play time, gaps between polls).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore import schemas as S
 from encore.functions.scalar import first_element, parse_played_at
 from encore.operators.genres import tags_to_genres
+from encore.operators.ordering import sliced_lag
 from encore.sources.landed import ERROR, MALFORMED, OK, is_usable
 
 PAGE_TABLES = ("top_track_pages", "top_artist_pages")
@@ -152,7 +153,8 @@ def poll_coverage_gaps(responses: DataFrame, full_page: int = 50) -> DataFrame:
     than the older poll's newest play.
 
     Each poll is first reduced to one summary row (item count, oldest and newest
-    play), so the per-listener ordering only sees one small row per poll.
+    play); polls are then paired inside (listener, hour) slices, so a listener
+    with very many polls is not ordered in one task.
     """
     usable = responses.where(is_usable("play_polls") & (F.size("doc.items") > 0))
     times = F.transform("doc.items", lambda it: parse_played_at(it.getField("played_at")))
@@ -160,9 +162,8 @@ def poll_coverage_gaps(responses: DataFrame, full_page: int = 50) -> DataFrame:
                            F.array_min(times).alias("oldest"), F.array_max(times).alias("newest"))
              .groupBy("account_id", "polled_at")
              .agg(F.max("n").alias("n"), F.min("oldest").alias("oldest"), F.max("newest").alias("newest")))
-    w = Window.partitionBy("account_id").orderBy("polled_at")
-    pairs = (polls.withColumn("prev_polled_at", F.lag("polled_at").over(w))
-             .withColumn("prev_newest_play", F.lag("newest").over(w)))
+    pairs = sliced_lag(polls, ["account_id"], "polled_at", ["polled_at", "newest"],
+                       F.date_trunc("hour", "polled_at")).withColumnRenamed("prev_newest", "prev_newest_play")
     return pairs.where(F.col("prev_polled_at").isNotNull() & (F.col("n") >= full_page)
                        & (F.col("oldest") > F.col("prev_newest_play"))).select(
         "account_id", "prev_polled_at", F.col("polled_at").alias("next_polled_at"),
