@@ -33,6 +33,16 @@ def daily_listening(history: DataFrame) -> DataFrame:
                  F.count_distinct("artist_id").alias("n_artists")))
 
 
+def weekly_listening(history: DataFrame) -> DataFrame:
+    """Plays, minutes (whole tracks assumed) and distinct artists per listener
+    per ISO week (weeks start on Monday), for trend charts."""
+    week = F.date_trunc("week", "played_at_utc").cast("date")
+    return (history.groupBy("account_id", week.alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("n_plays"),
+                 F.coalesce(F.sum("duration_min"), F.lit(0.0)).alias("minutes"),
+                 F.count_distinct("artist_id").alias("n_artists")))
+
+
 def hourly_listening_profile(history: DataFrame) -> DataFrame:
     """Share of each listener's plays in each UTC hour of the day."""
     counts = (history.groupBy("account_id", F.hour("played_at_utc").alias("hour_of_day"))

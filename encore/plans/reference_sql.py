@@ -103,6 +103,11 @@ SELECT account_id, played_at_date_utc, count(*) AS n_plays,
        count(DISTINCT track_id) AS n_tracks, count(DISTINCT artist_id) AS n_artists
 FROM history GROUP BY account_id, played_at_date_utc"""
 
+WEEKLY_LISTENING_SQL = f"""WITH {HISTORY_CTE}
+SELECT account_id, CAST(date_trunc('week', played_at_utc) AS DATE) AS week_start, count(*) AS n_plays,
+       coalesce(sum(duration_min), 0.0) AS minutes, count(DISTINCT artist_id) AS n_artists
+FROM history GROUP BY 1, 2"""
+
 HOURLY_LISTENING_PROFILE_SQL = f"""WITH {HISTORY_CTE}
 SELECT account_id, CAST(hour(played_at_utc) AS INTEGER) AS hour_of_day, count(*) AS n_plays,
        count(*) / sum(count(*)) OVER (PARTITION BY account_id) AS share
@@ -667,6 +672,7 @@ REFERENCE_SQL: dict[str, str] = {
     "history_newest_first": HISTORY_NEWEST_FIRST_SQL,
     "latest_plays": LATEST_PLAYS_SQL,
     "daily_listening": DAILY_LISTENING_SQL,
+    "weekly_listening": WEEKLY_LISTENING_SQL,
     "hourly_listening_profile": HOURLY_LISTENING_PROFILE_SQL,
     "context_mix": CONTEXT_MIX_SQL,
     "release_decade_mix": RELEASE_DECADE_MIX_SQL,

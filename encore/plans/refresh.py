@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from encore import schemas as S
 from encore.operators import genres as G
 from encore.operators import plays as P
+from encore.operators import quality as Q
 from encore.operators import rankings as R
 from encore.operators import snapshots as SN
 from encore.plans.feeds import Feeds
@@ -49,8 +50,19 @@ class Refresh:
 
     # -- plays -------------------------------------------------------------------
 
+    def quarantine(self, tables=None) -> None:
+        """Set aside the unusable responses of the landed tables (malformed text,
+        error bodies) in the ``quarantine`` table, each (table, landing id) once."""
+        self.store.ensure("quarantine")
+        for table in tables or S.LANDED_TABLES:
+            bad = Q.quarantine_rows(self.feeds.responses(table), table)
+            stored = self.store.read("quarantine").select("table_name", "response_id")
+            self.store.append("quarantine", bad.join(stored, ["table_name", "response_id"], "left_anti"))
+
     def recent_plays(self) -> None:
-        """Replace the recently-played rows of every listener with a usable poll."""
+        """Replace the recently-played rows of every listener with a usable poll,
+        reporting the malformed and error responses in the quarantine."""
+        self.quarantine(["play_polls"])
         responses = self.feeds.responses("play_polls")
         rows = materialize(P.latest_poll_items(responses).select(*P.PLAY_COLUMNS))
         polled = responses.where(F.col("kind").isin("empty", "ok")).select("account_id").distinct()
@@ -149,11 +161,14 @@ class Refresh:
         self.store.replace_accounts("current_playback", validated(rows, "current_playback"),
                                     latest.select("account_id"))
 
-    def queue(self) -> None:
+    def queue(self) -> DataFrame:
+        """Replace or clear each polled listener's queue; returns the next track
+        and how many follow it for the listeners with a queue."""
         latest = materialize(SN.latest_poll(self.feeds.responses("queue_polls"), "queue_polls"))
         rows = SN.flatten_queue(latest)
         self.store.replace_accounts("play_queue", validated(rows, "play_queue"),
                                     latest.select("account_id"))
+        return SN.up_next(self.store.read("play_queue"))
 
     def devices(self) -> None:
         """Replace device lists from each listener's latest valid, non-empty poll;
@@ -168,6 +183,7 @@ class Refresh:
 
     def run(self, refresh_rankings: bool = True) -> DataFrame:
         """One full refresh; returns the row count of every built table."""
+        self.quarantine([t for t in S.LANDED_TABLES if t != "play_polls"])
         self.recent_plays()
         self.merge_history()
         if refresh_rankings:
@@ -339,3 +355,12 @@ def artist_dimension(spark: SparkSession, folder: str) -> DataFrame:
     from encore.plans.reports import artist_dimension_rows
     rows = artist_dimension_rows(spark, folder)
     return _merge_dimension(spark, "artist_dimension", rows.schema, rows, "artist_id")
+
+
+def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the unusable responses of all seven landed tables to a new
+    quarantine table; the stored rows."""
+    r = Refresh(spark, folder, fresh_store(spark, "quarantine"), seed_genres=False)
+    r.quarantine()
+    r.feeds.release()
+    return r.store.read("quarantine")

@@ -59,6 +59,11 @@ def daily_listening(spark: SparkSession, folder: str) -> DataFrame:
     return L.daily_listening(Feeds(spark, folder).history)
 
 
+def weekly_listening(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, minutes and distinct artists per listener per week starting Monday."""
+    return L.weekly_listening(Feeds(spark, folder).history)
+
+
 def hourly_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
     return L.hourly_listening_profile(Feeds(spark, folder).history)
 
