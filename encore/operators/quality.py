@@ -23,19 +23,27 @@ def _subject(table: str) -> str:
     return S.LANDED_TABLES[table][1]
 
 
-def quarantine_rows(responses: DataFrame, table: str) -> DataFrame:
+def quarantine_rows(responses: DataFrame, table: str, dedupe: bool = True) -> DataFrame:
     """Responses of one landed table that cannot be used: malformed text, or
     (outside the tag API, whose error reply is a valid answer) an error body.
-    Exact repeats appear once."""
+    Exact repeats appear once (unless ``dedupe`` is off, for a caller that
+    deduplicates a union of tables in one step)."""
     bad = F.col("kind") == MALFORMED
     if table != "tag_responses":
         bad = bad | (F.col("kind") == ERROR)
-    return (responses.where(bad)
+    rows = (responses.where(bad)
             .select(F.lit(table).alias("table_name"), "response_id",
                     F.col(_subject(table)).alias("subject"), "polled_at",
                     F.col("kind").alias("reason"),
-                    F.when(F.col("kind") == ERROR, F.col("status")).cast("int").alias("status"))
-            .dropDuplicates(["table_name", "response_id"]))
+                    F.when(F.col("kind") == ERROR, F.col("status")).cast("int").alias("status")))
+    return rows.dropDuplicates(["table_name", "response_id"]) if dedupe else rows
+
+
+def quarantine(classified: dict[str, DataFrame]) -> DataFrame:
+    """Unusable responses of several landed tables, each (table, landing id)
+    once, deduplicated in a single shuffle."""
+    rows = union_all([quarantine_rows(df, t, dedupe=False) for t, df in classified.items()])
+    return rows.dropDuplicates(["table_name", "response_id"])
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -53,6 +53,10 @@ class Feeds:
     def envelope(self, table: str) -> DataFrame:
         return self.landing.envelope(table)
 
+    def classified(self, table: str) -> DataFrame:
+        """Landed rows with only their kind and error status (a light parse)."""
+        return self.landing.classified(table)
+
     @cached_property
     def items(self) -> DataFrame:
         """Every item of every usable recently-played response."""

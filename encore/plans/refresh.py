@@ -54,10 +54,9 @@ class Refresh:
         """Set aside the unusable responses of the landed tables (malformed text,
         error bodies) in the ``quarantine`` table, each (table, landing id) once."""
         self.store.ensure("quarantine")
-        for table in tables or S.LANDED_TABLES:
-            bad = Q.quarantine_rows(self.feeds.responses(table), table)
-            stored = self.store.read("quarantine").select("table_name", "response_id")
-            self.store.append("quarantine", bad.join(stored, ["table_name", "response_id"], "left_anti"))
+        bad = Q.quarantine({t: self.feeds.classified(t) for t in tables or S.LANDED_TABLES})
+        stored = self.store.read("quarantine").select("table_name", "response_id")
+        self.store.append("quarantine", bad.join(stored, ["table_name", "response_id"], "left_anti"))
 
     def recent_plays(self) -> None:
         """Replace the recently-played rows of every listener with a usable poll,

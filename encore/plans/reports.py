@@ -222,7 +222,7 @@ def playback_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
-    return Q.union_all([Q.quarantine_rows(f.responses(t), t) for t in LANDED_TABLES])
+    return Q.quarantine({t: f.classified(t) for t in LANDED_TABLES})
 
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,10 +27,19 @@ EMPTY, OK, ERROR, MALFORMED = "empty", "ok", "error", "malformed"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT}
 
 
-def parse_payload(df: DataFrame, table: str, payload: str = "payload") -> DataFrame:
+# Enough of any payload to classify it: malformed text fails to parse whatever
+# fields are declared, and an error body has a top-level ``error`` field.
+CLASSIFY_ONLY = S.struct(("error", S.S), (S.CORRUPT, S.S))
+
+
+def parse_payload(df: DataFrame, table: str, payload: str = "payload",
+                  classify_only: bool = False) -> DataFrame:
     """Add ``doc`` (the parsed payload), ``kind`` and ``status`` (the HTTP-like
-    status of an error body) to landed rows of ``table``."""
-    doc = F.from_json(F.col(payload), S.PAYLOADS[table], JSON_OPTIONS)
+    status of an error body) to landed rows of ``table``. With ``classify_only``
+    the payload is parsed for its kind and status alone, which is all the
+    quarantine needs."""
+    schema = CLASSIFY_ONLY if classify_only else S.PAYLOADS[table]
+    doc = F.from_json(F.col(payload), schema, JSON_OPTIONS)
     # The parse goes through a one-row generator so that it runs exactly once
     # per response: a plain column would be inlined by the optimizer into every
     # filter and projection that reads it, parsing the same text many times.
@@ -96,6 +105,11 @@ class Landing:
         """Landed rows of ``table`` with the payload parsed and classified."""
         return parse_payload(self._spread(self.envelope(table)), table)
 
+    def classified(self, table: str) -> DataFrame:
+        """Landed rows of ``table`` with only their kind and error status (a
+        light parse that needs no spreading)."""
+        return parse_payload(self.envelope(table), table, classify_only=True)
+
     def usable(self, table: str) -> DataFrame:
         """Parsed responses a job may use (see ``is_usable``)."""
         return self.responses(table).where(is_usable(table))
