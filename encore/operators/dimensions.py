@@ -120,10 +120,13 @@ def merge_dimension(stored: DataFrame, updates: DataFrame, key: str) -> DataFram
 
 
 def merge_track_dimension(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch's track rows into a stored track dimension: attributes
-    follow the later sighting, first/last sighting times widen."""
-    both = stored.unionByName(batch.select(*stored.columns))
-    order = F.struct(F.col("last_seen"))
+    """Merge a batch's track rows into a stored track dimension: a changed track
+    takes the attributes of whichever side was sighted later (the batch on a
+    tie), its first and last sighting widen, new tracks are inserted and
+    untouched tracks keep their row."""
+    both = (stored.select(*stored.columns, F.lit(0).alias("_batch"))
+            .unionByName(batch.select(*stored.columns, F.lit(1).alias("_batch"))))
+    order = F.struct("last_seen", "_batch")
     return (both.groupBy("track_id")
             .agg(F.max_by(F.struct(*TRACK_ATTRS), order).alias("_a"),
                  F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))

@@ -344,9 +344,14 @@ def _merge_dimension(spark: SparkSession, name: str, schema, rows: DataFrame, ke
 
 def track_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the track dimension from every feed into a stored dimension."""
+    from encore.operators.dimensions import merge_track_dimension
     from encore.plans.reports import track_dimension_rows
     rows = track_dimension_rows(spark, folder)
-    return _merge_dimension(spark, "track_dimension", rows.schema, rows, "track_id")
+    store = fresh_store(spark, "track_dimension")
+    store.register("track_dimension", rows.schema)
+    store.ensure("track_dimension")
+    store.replace("track_dimension", merge_track_dimension(store.read("track_dimension"), rows))
+    return store.read("track_dimension")
 
 
 def artist_dimension(spark: SparkSession, folder: str) -> DataFrame:

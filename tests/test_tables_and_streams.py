@@ -134,3 +134,25 @@ def test_stream_genres_take_first_landed_reply(spark, sf001):
                                                 F.struct("landed_at", "response_id")).alias("tags"))
     want = G.enrich_genres(f.missing, G.tags_to_genres(first))
     assert as_set(streams.stream_genre_enrichment(spark, sf001)) == as_set(want)
+
+
+def test_track_dimension_merged_in_two_batches(spark, sf001):
+    """Merging the sightings of earlier landings, then of later ones, gives the
+    dimension built from all sightings at once (attributes follow the latest
+    sighting; first and last sightings widen)."""
+    from encore.operators import dimensions as D
+    f = Feeds(spark, sf001)
+    sightings = D.track_sightings(f.responses("play_polls"), f.responses("top_track_pages"),
+                                  f.responses("queue_polls"), f.responses("playback_polls"))
+    cut = F.lit("2026-11-16 00:00:00").cast("timestamp")
+    early = D.track_dimension(sightings.where(F.col("landed_at") < cut))
+    late = D.track_dimension(sightings.where(F.col("landed_at") >= cut))
+    merged = D.merge_track_dimension(early, late)
+    whole = D.track_dimension(sightings)
+    got = {r.track_id: r for r in merged.collect()}
+    want = {r.track_id: r for r in whole.collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.first_seen, g.last_seen) == (w.first_seen, w.last_seen)
+        assert g.track_name == w.track_name and g.album_release_date == w.album_release_date
