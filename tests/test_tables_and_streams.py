@@ -4,6 +4,7 @@ table, and a stream stopped and restarted ends where a batch run does."""
 
 from __future__ import annotations
 
+import datetime as dt_mod
 import tempfile
 import time
 from pathlib import Path
@@ -156,3 +157,60 @@ def test_track_dimension_merged_in_two_batches(spark, sf001):
         g = got[k]
         assert (g.first_seen, g.last_seen) == (w.first_seen, w.last_seen)
         assert g.track_name == w.track_name and g.album_release_date == w.album_release_date
+
+
+def land_file(df, target: Path) -> None:
+    """Write ``df`` as one Parquet file at ``target`` (written by Spark, then copied)."""
+    out = Path(tempfile.mkdtemp(prefix="encore-file-", dir="/tmp")) / "t"
+    df.coalesce(1).write.parquet(str(out))
+    part = next(out.glob("part-*.parquet"))
+    target.write_bytes(part.read_bytes())
+
+
+def test_late_older_poll_does_not_restore_playback(spark):
+    """A newer idle poll lands first and clears the row; an older poll with a
+    track lands later and is ignored, also when the batch is run again."""
+    import json
+
+    from encore import schemas as S
+
+    t_new = dt_mod.datetime(2026, 11, 2, 12, 0)
+    t_old = dt_mod.datetime(2026, 11, 2, 11, 0)
+    track = {"id": "t", "name": "T", "duration_ms": 1000, "artists": [{"id": "a", "name": "A"}],
+             "album": {"name": "Al", "images": []}}
+    playing = json.dumps({"item": track, "is_playing": True, "progress_ms": 10})
+    landing = Path(tempfile.mkdtemp(prefix="encore-late-", dir="/tmp"))
+    folder = landing / "playback_polls.parquet"
+    folder.mkdir()
+    first = spark.createDataFrame([(1, "acc", t_new, t_new, None), (2, "other", t_old, t_old, playing)],
+                                  S.ACCOUNT_ENVELOPE)
+    land_file(first, folder / "a.parquet")
+    store = new_store(spark)
+    ck = f"{store.root}/_ck"
+    streams.stream_snapshots(spark, str(landing), store=store, checkpoint=ck)
+    time.sleep(0.05)
+    late = spark.createDataFrame([(3, "acc", t_old, t_new + dt_mod.timedelta(hours=1), playing)],
+                                 S.ACCOUNT_ENVELOPE)
+    land_file(late, folder / "b.parquet")
+    got = streams.stream_snapshots(spark, str(landing), store=store, checkpoint=ck)
+    assert [r.account_id for r in got.collect()] == ["other"]
+    # The batch job over the same rows agrees.
+    assert [r.account_id for r in refresh.refresh_playback(spark, str(landing)).collect()] == ["other"]
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_stream_rankings_hold_and_order(spark, sf001, newest_first):
+    """Ranking pages land in four files, so refreshes are split across
+    micro-batches; with the files in reverse landing order, older refreshes land
+    after newer ones. Either way the end state equals the batch ranking."""
+    t = pq.read_table(f"{sf001}/top_track_pages.parquet").sort_by(
+        [("landed_at", "descending" if newest_first else "ascending")])
+    landing = Path(tempfile.mkdtemp(prefix="encore-pages-", dir="/tmp"))
+    folder = landing / "top_track_pages.parquet"
+    folder.mkdir()
+    step = -(-t.num_rows // 4)
+    for i in range(4):
+        pq.write_table(t.slice(i * step, step), folder / f"chunk-{i}.parquet")
+        time.sleep(0.05)
+    got = streams.stream_rankings(spark, str(landing), max_files_per_trigger=1)
+    assert as_set(got) == as_set(refresh.refresh_top_tracks(spark, sf001))
