@@ -214,3 +214,22 @@ def test_stream_rankings_hold_and_order(spark, sf001, newest_first):
         time.sleep(0.05)
     got = streams.stream_rankings(spark, str(landing), max_files_per_trigger=1)
     assert as_set(got) == as_set(refresh.refresh_top_tracks(spark, sf001))
+
+
+def test_stream_genres_across_batches(spark, sf001):
+    """Tag replies land in four files; each missing artist keeps the genres of
+    the first usable reply that landed for its name, as in one pass."""
+    import shutil
+
+    landing = Path(tempfile.mkdtemp(prefix="encore-tags-", dir="/tmp"))
+    for name in ("play_polls", "top_track_pages", "top_artist_pages", "known_genres"):
+        shutil.copyfile(f"{sf001}/{name}.parquet", landing / f"{name}.parquet")
+    t = pq.read_table(f"{sf001}/tag_responses.parquet").sort_by("landed_at")
+    folder = landing / "tag_responses.parquet"
+    folder.mkdir()
+    step = -(-t.num_rows // 4)
+    for i in range(4):
+        pq.write_table(t.slice(i * step, step), folder / f"chunk-{i}.parquet")
+        time.sleep(0.05)
+    got = streams.stream_genre_enrichment(spark, str(landing), max_files_per_trigger=1)
+    assert as_set(got) == as_set(streams.stream_genre_enrichment(spark, sf001))
