@@ -146,6 +146,25 @@ def artist_first_plays(history: DataFrame) -> DataFrame:
                  F.count_distinct("played_at_date_utc").alias("n_days")))
 
 
+def artist_discovery_rate(history: DataFrame) -> DataFrame:
+    """Per listener and UTC day, the plays of artists and how many of them were
+    the listener's first play of that artist ever, with their share.
+
+    Each (listener, artist) has exactly one first play, so first plays per day
+    are counted from the per-pair minimum times; the plays are never joined
+    back to their first plays, and only two small aggregates meet."""
+    with_artist = history.where(F.col("artist_id").isNotNull())
+    firsts = (with_artist.groupBy("account_id", "artist_id")
+              .agg(F.min("played_at_utc").alias("_first"))
+              .groupBy("account_id", F.to_date("_first").alias("played_at_date_utc"))
+              .agg(F.count(F.lit(1)).alias("n_first_plays")))
+    plays = with_artist.groupBy("account_id", "played_at_date_utc").agg(F.count(F.lit(1)).alias("n_plays"))
+    return (plays.join(firsts, ["account_id", "played_at_date_utc"], "left")
+            .select("account_id", "played_at_date_utc", "n_plays",
+                    F.coalesce(F.col("n_first_plays"), F.lit(0)).cast("long").alias("n_first_plays"))
+            .withColumn("discovery_share", F.col("n_first_plays") / F.col("n_plays")))
+
+
 def listening_streaks(history: DataFrame) -> DataFrame:
     """Each listener's longest run of consecutive active days (earliest on ties).
 

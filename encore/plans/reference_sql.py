@@ -160,6 +160,13 @@ SELECT account_id, artist_id, min(played_at_utc) AS first_played_at,
        count(DISTINCT played_at_date_utc) AS n_days
 FROM history WHERE artist_id IS NOT NULL GROUP BY 1, 2"""
 
+ARTIST_DISCOVERY_RATE_SQL = f"""WITH {HISTORY_CTE},
+h AS (SELECT *, played_at_utc = min(played_at_utc) OVER (PARTITION BY account_id, artist_id) AS is_first
+      FROM history WHERE artist_id IS NOT NULL)
+SELECT account_id, played_at_date_utc, count(*) AS n_plays, count(*) FILTER (WHERE is_first) AS n_first_plays,
+       count(*) FILTER (WHERE is_first) / count(*) AS discovery_share
+FROM h GROUP BY account_id, played_at_date_utc"""
+
 LISTENING_SESSIONS_SQL = f"""WITH {HISTORY_CTE},
 g AS (SELECT *, CASE WHEN lag(played_at_utc) OVER w IS NULL
                        OR played_at_utc - lag(played_at_utc) OVER w > INTERVAL 30 MINUTE
@@ -682,6 +689,7 @@ REFERENCE_SQL: dict[str, str] = {
     "top_artists_from_history": TOP_ARTISTS_FROM_HISTORY_SQL,
     "top_tracks_from_history": TOP_TRACKS_FROM_HISTORY_SQL,
     "artist_first_plays": ARTIST_FIRST_PLAYS_SQL,
+    "artist_discovery_rate": ARTIST_DISCOVERY_RATE_SQL,
     "listening_sessions": LISTENING_SESSIONS_SQL,
     "listening_streaks": LISTENING_STREAKS_SQL,
     "new_plays": NEW_PLAYS_SQL,

@@ -84,6 +84,11 @@ def artist_first_plays(spark: SparkSession, folder: str) -> DataFrame:
     return L.artist_first_plays(Feeds(spark, folder).history)
 
 
+def artist_discovery_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each listener's daily plays that were first plays of an artist."""
+    return L.artist_discovery_rate(Feeds(spark, folder).history)
+
+
 def release_decade_mix(spark: SparkSession, folder: str) -> DataFrame:
     return L.release_decade_mix(Feeds(spark, folder).history)
 

@@ -13,7 +13,7 @@ from encore.plans import reports
 
 JOBS = ["history", "play_items", "history_release_range", "history_newest_first", "latest_plays",
         "daily_listening", "weekly_listening", "hourly_listening_profile", "top_artists_from_history",
-        "top_tracks_from_history", "listening_sessions", "artist_first_plays", "release_decade_mix",
+        "top_tracks_from_history", "listening_sessions", "artist_first_plays", "artist_discovery_rate", "release_decade_mix",
         "context_mix", "account_overview", "listening_streaks", "approx_artist_listeners",
         "approx_daily_distinct_tracks", "artist_universe", "referenced_artist_ids",
         "artists_missing_genres", "tag_lookup_requests", "genres_from_tags", "orphan_genre_artists",
