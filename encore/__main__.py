@@ -2,11 +2,14 @@
 
     python -m encore refresh LANDING WAREHOUSE [--no-rankings]
     python -m encore report NAME LANDING OUTPUT
+    python -m encore history-report NAME WAREHOUSE OUTPUT
     python -m encore stream NAME LANDING WAREHOUSE
 
 ``refresh`` maintains the nine built tables in WAREHOUSE and prints their row
 counts; ``report`` writes one read-only report (a function of
-``encore.plans.reports``) as Parquet to OUTPUT; ``stream`` runs one stream job
+``encore.plans.reports``) as Parquet to OUTPUT; ``history-report`` runs one of
+the history analytics of ``encore.operators.listening`` over the history stored
+in WAREHOUSE; ``stream`` runs one stream job
 (``history``, ``daily_listening``, ``quarantine``, ``snapshots``, ``rankings`` or
 ``genre_enrichment``) over what has landed, with its checkpoint in WAREHOUSE.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from encore.operators import listening
 from encore.plans import reports
 from encore.plans.refresh import Refresh
 from encore.session import build_session
@@ -35,6 +39,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("name")
     p.add_argument("landing")
     p.add_argument("output")
+    h = sub.add_parser("history-report")
+    h.add_argument("name")
+    h.add_argument("warehouse")
+    h.add_argument("output")
     s = sub.add_parser("stream")
     s.add_argument("name")
     s.add_argument("landing")
@@ -51,6 +59,12 @@ def main(argv: list[str] | None = None) -> int:
         if job is None:
             parser.error(f"unknown report {args.name}")
         job(spark, args.landing).write.mode("errorifexists").parquet(args.output)
+    elif args.command == "history-report":
+        job = getattr(listening, args.name, None)
+        if job is None or args.name.startswith("_"):
+            parser.error(f"unknown history report {args.name}")
+        history = TableStore(spark, args.warehouse).read("listening_history")
+        job(history).write.mode("errorifexists").parquet(args.output)
     else:
         job = getattr(streams, f"stream_{args.name}", None)
         if job is None:
