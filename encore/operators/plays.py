@@ -61,7 +61,7 @@ def flatten_play(item: Column, account: Column) -> list[Column]:
     return [cols[c].alias(c) for c in PLAY_COLUMNS]
 
 
-def play_items(responses: DataFrame, keep_raw_time: bool = False) -> DataFrame:
+def play_items(responses: DataFrame) -> DataFrame:
     """Every item of every usable recently-played response, flattened, with the
     response's id, poll and landing times and the item's 0-based position.
 
@@ -71,10 +71,9 @@ def play_items(responses: DataFrame, keep_raw_time: bool = False) -> DataFrame:
     exploded = (responses.where(is_usable("play_polls"))
                 .select("response_id", "polled_at", "landed_at", "account_id",
                         F.posexplode("doc.items").alias("position", "item")))
-    extra = [F.col("item.played_at").alias("played_at_raw")] if keep_raw_time else []
     return exploded.select("response_id", F.col("position").cast("int").alias("position"),
                            "polled_at", "landed_at",
-                           *flatten_play(F.col("item"), F.col("account_id")), *extra)
+                           *flatten_play(F.col("item"), F.col("account_id")))
 
 
 def first_landed(items: DataFrame) -> DataFrame:

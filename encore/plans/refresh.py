@@ -29,7 +29,7 @@ from encore.operators import rankings as R
 from encore.operators import snapshots as SN
 from encore.plans.feeds import Feeds
 from encore.session import materialize, work_folder
-from encore.sources.tables import TableStore, check_keys, validated
+from encore.sources.tables import TableStore, validated
 
 TABLE_ORDER = ["recently_played", "listening_history", "artist_genres", "top_tracks",
                "top_artists", "current_playback", "play_queue", "available_devices",
@@ -325,10 +325,6 @@ def refresh_devices(spark: SparkSession, folder: str) -> DataFrame:
     return r.store.read("available_devices")
 
 
-def key_report(df: DataFrame, table: str) -> DataFrame:
-    """The rule breaks of ``df`` as a report instead of an exception."""
-    return check_keys(df, table)
-
 
 def _merge_dimension(spark: SparkSession, name: str, schema, rows: DataFrame, key: str) -> DataFrame:
     """Merge ``rows`` into the stored dimension ``name`` of a new store: changed
