@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,32 +23,19 @@ from encore.sources.landed import Landing
 class Feeds:
     """The landed tables of ``folder`` and the frames derived from them."""
 
-    def __init__(self, spark: SparkSession, folder: str, keep_parsed: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = utc(spark)
         self.folder = folder
         self.landing = Landing(spark, folder)
-        self.keep_parsed = keep_parsed
         self._responses: dict[str, DataFrame] = {}
 
     def responses(self, table: str) -> DataFrame:
-        """Parsed, classified responses of a landed table. Jobs that run several
-        actions over one feed (``keep_parsed``) keep the parsed rows in memory
-        and on local disk until ``release``; a lost block is recomputed from the
-        landed files."""
+        """Parsed, classified responses of a landed table (one plan per table
+        per job; results that several steps read are materialised by the steps)."""
         if table not in self._responses:
-            parsed = self.landing.responses(table)
-            if self.keep_parsed:
-                parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-            self._responses[table] = parsed
+            self._responses[table] = self.landing.responses(table)
         return self._responses[table]
 
-    def release(self) -> None:
-        """Drop the parsed feeds kept for this job."""
-        for df in self._responses.values():
-            if self.keep_parsed:
-                df.unpersist()
-        self._responses.clear()
-
     def envelope(self, table: str) -> DataFrame:
         return self.landing.envelope(table)
 

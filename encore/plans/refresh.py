@@ -193,7 +193,6 @@ class Refresh:
         self.playback()
         self.queue()
         self.devices()
-        self.feeds.release()
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
@@ -244,14 +243,12 @@ def merge_history(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every landed poll into a new history table; the stored history."""
     r = Refresh(spark, folder, fresh_store(spark, "history"), seed_genres=False)
     r.merge_history()
-    r.feeds.release()
     return r.store.read("listening_history")
 
 
 def refresh_recent_plays(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "recent"), seed_genres=False)
     r.recent_plays()
-    r.feeds.release()
     return r.store.read("recently_played")
 
 
@@ -260,16 +257,13 @@ def replay_recent_plays(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "replay"), seed_genres=False)
     r.recent_plays()
     r.merge_history()
-    out = r.replay_recent_plays()
-    r.feeds.release()
-    return out
+    return r.replay_recent_plays()
 
 
 def refresh_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "rankings"), seed_genres=False)
     r.ranking(R.TRACKS)
     r.record_refresh()
-    r.feeds.release()
     return r.store.read("top_tracks")
 
 
@@ -277,7 +271,6 @@ def refresh_top_artists(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "rankings"), seed_genres=False)
     r.ranking(R.ARTISTS)
     r.record_refresh()
-    r.feeds.release()
     return r.store.read("top_artists")
 
 
@@ -286,7 +279,6 @@ def record_refresh(spark: SparkSession, folder: str) -> DataFrame:
     r.ranking(R.TRACKS)
     r.ranking(R.ARTISTS)
     r.record_refresh()
-    r.feeds.release()
     return r.store.read("table_refresh_log")
 
 
@@ -296,32 +288,24 @@ def enrich_genres(spark: SparkSession, folder: str) -> DataFrame:
     r.merge_history()
     r.ranking(R.TRACKS)
     r.ranking(R.ARTISTS)
-    seed = r.store.read("artist_genres")
-    r.enrich_genres()
-    r.feeds.release()
-    added = r.store.read("artist_genres").join(seed.select("artist_id", "genre"),
-                                               ["artist_id", "genre"], "left_anti")
-    return added.select("artist_id", "artist", "genre")
+    return r.enrich_genres().select("artist_id", "artist", "genre")
 
 
 def refresh_playback(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "playback"), seed_genres=False)
     r.playback()
-    r.feeds.release()
     return r.store.read("current_playback")
 
 
 def refresh_queue(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "queue"), seed_genres=False)
     r.queue()
-    r.feeds.release()
     return r.store.read("play_queue")
 
 
 def refresh_devices(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "devices"), seed_genres=False)
     r.devices()
-    r.feeds.release()
     return r.store.read("available_devices")
 
 
@@ -362,5 +346,4 @@ def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
     quarantine table; the stored rows."""
     r = Refresh(spark, folder, fresh_store(spark, "quarantine"), seed_genres=False)
     r.quarantine()
-    r.feeds.release()
     return r.store.read("quarantine")
