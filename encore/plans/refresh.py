@@ -28,7 +28,8 @@ from encore.operators import quality as Q
 from encore.operators import rankings as R
 from encore.operators import snapshots as SN
 from encore.plans.feeds import Feeds
-from encore.session import materialize, work_folder
+from encore.session import Stages, work_folder
+from encore.session import materialize as materialize_once
 from encore.sources.tables import TableStore, validated
 
 TABLE_ORDER = ["recently_played", "listening_history", "artist_genres", "top_tracks",
@@ -42,6 +43,8 @@ class Refresh:
     def __init__(self, spark: SparkSession, folder: str, store: TableStore, seed_genres: bool = True):
         self.spark = spark
         self.feeds = Feeds(spark, folder)
+        # Intermediate tables of a full run, removed when the run ends.
+        self.stages = Stages(spark)
         self._latest_refresh: dict[str, DataFrame] = {}
         self.store = store
         if seed_genres and not store.exists("artist_genres"):
@@ -63,7 +66,7 @@ class Refresh:
         reporting the malformed and error responses in the quarantine."""
         self.quarantine(["play_polls"])
         responses = self.feeds.responses("play_polls")
-        rows = materialize(P.latest_poll_items(responses).select(*P.PLAY_COLUMNS))
+        rows = self.stages.materialize(P.latest_poll_items(responses).select(*P.PLAY_COLUMNS))
         polled = responses.where(F.col("kind").isin("empty", "ok")).select("account_id").distinct()
         self.store.replace_accounts("recently_played", validated(rows, "recently_played"), polled)
 
@@ -80,7 +83,7 @@ class Refresh:
         return self.store.count("listening_history")
 
     def _insert_unseen(self, batch: DataFrame) -> None:
-        insert_unseen_plays(self.store, batch)
+        insert_unseen_plays(self.store, batch, self.stages)
 
     def replay_recent_plays(self) -> DataFrame:
         """Merge the stored recently-played rows into the history again, reading
@@ -98,10 +101,10 @@ class Refresh:
         responses = self.feeds.responses(table)
         # Materialise the (small) refresh list and the ranking rows once: the
         # key check, the account selection and the write all read them.
-        latest = materialize(R.latest_complete_refresh(responses, table))
+        latest = self.stages.materialize(R.latest_complete_refresh(responses, table))
         self._latest_refresh[table] = latest
         rows = R.FLATTEN[table](R.ranked_items(R.refresh_pages(responses, table, latest), table))
-        rows = materialize(rows.drop("polled_at"))
+        rows = self.stages.materialize(rows.drop("polled_at"))
         built = R.BUILT[table]
         refreshed = latest.select("account_id")
         bad = self._accounts_breaking(rows, built)
@@ -146,7 +149,7 @@ class Refresh:
         universe = G.artist_universe(self.store.read("listening_history"),
                                      self.store.read("top_tracks"), self.store.read("top_artists"))
         missing = G.artists_missing_genres(universe, stored)
-        added = materialize(G.enrich_genres(missing, self.feeds.name_genres))
+        added = self.stages.materialize(G.enrich_genres(missing, self.feeds.name_genres))
         added = validated(added, "artist_genres")
         if not added.isEmpty():
             self.store.append("artist_genres", added)
@@ -155,7 +158,7 @@ class Refresh:
     # -- snapshots -----------------------------------------------------------------
 
     def playback(self) -> None:
-        latest = materialize(SN.latest_poll(self.feeds.responses("playback_polls"), "playback_polls"))
+        latest = self.stages.materialize(SN.latest_poll(self.feeds.responses("playback_polls"), "playback_polls"))
         rows = SN.flatten_playback(latest)
         self.store.replace_accounts("current_playback", validated(rows, "current_playback"),
                                     latest.select("account_id"))
@@ -163,7 +166,7 @@ class Refresh:
     def queue(self) -> DataFrame:
         """Replace or clear each polled listener's queue; returns the next track
         and how many follow it for the listeners with a queue."""
-        latest = materialize(SN.latest_poll(self.feeds.responses("queue_polls"), "queue_polls"))
+        latest = self.stages.materialize(SN.latest_poll(self.feeds.responses("queue_polls"), "queue_polls"))
         rows = SN.flatten_queue(latest)
         self.store.replace_accounts("play_queue", validated(rows, "play_queue"),
                                     latest.select("account_id"))
@@ -173,7 +176,7 @@ class Refresh:
         """Replace device lists from each listener's latest valid, non-empty poll;
         validity (names present, short, unique) is checked per poll, so a bad
         poll is skipped instead of failing the write."""
-        latest = materialize(SN.latest_valid_devices(self.feeds.responses("device_polls")))
+        latest = self.stages.materialize(SN.latest_valid_devices(self.feeds.responses("device_polls")))
         rows = SN.flatten_devices(latest)
         self.store.replace_accounts("available_devices", validated(rows, "available_devices"),
                                     latest.select("account_id"))
@@ -193,6 +196,7 @@ class Refresh:
         self.playback()
         self.queue()
         self.devices()
+        self.stages.clear()
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
@@ -204,7 +208,7 @@ class Refresh:
         return out
 
 
-def insert_unseen_plays(store: TableStore, batch: DataFrame) -> DataFrame:
+def insert_unseen_plays(store: TableStore, batch: DataFrame, stages: Stages | None = None) -> DataFrame:
     """Append the rows of ``batch`` (one per key) whose key the stored history
     lacks, and return them.
 
@@ -214,6 +218,7 @@ def insert_unseen_plays(store: TableStore, batch: DataFrame) -> DataFrame:
     collected and prune the history scan to those partitions.
     """
     store.ensure("listening_history")
+    materialize = stages.materialize if stages is not None else materialize_once
     batch = materialize(batch)
     days = [r[0] for r in batch.select("played_at_date_utc").distinct().collect()]
     stored = store.read("listening_history").where(F.col("played_at_date_utc").isin(days))

@@ -65,6 +65,30 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Stages:
+    """Intermediate tables of one job or micro-batch, materialised under the
+    shared checkpoint folder like ``materialize`` and removed by ``clear`` once
+    nothing reads them. Only folders made through this object are removed."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def materialize(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        path = work_folder(self.spark, name)
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self.paths.clear()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if path.startswith("file:"):
