@@ -122,18 +122,19 @@ class Refresh:
             cond = cond | (F.length(c) > n)
         return rows.where(cond).select("account_id").distinct()
 
-    def record_refresh(self) -> None:
-        """Set each refreshed listener's refresh time per ranking table."""
+    def record_refresh(self, tables: tuple[str, ...] = (R.TRACKS, R.ARTISTS)) -> None:
+        """Set each refreshed listener's refresh time for the given ranking
+        tables (both by default); other rows of the log stay."""
         self.store.ensure("table_refresh_log")
         parts = []
-        for table in (R.TRACKS, R.ARTISTS):
+        for table in tables:
             latest = self._latest_refresh.get(table)
             if latest is None:
                 latest = R.latest_complete_refresh(self.feeds.responses(table), table)
             parts.append(latest.select(
                 "account_id", F.lit(R.BUILT[table]).alias("table_name"),
                 F.date_trunc("millisecond", "polled_at").alias("refreshed_at_utc")))
-        log = parts[0].unionByName(parts[1])
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         self.store.upsert("table_refresh_log", validated(log, "table_refresh_log"),
                           ["account_id", "table_name"])
 
@@ -268,14 +269,14 @@ def replay_recent_plays(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "rankings"), seed_genres=False)
     r.ranking(R.TRACKS)
-    r.record_refresh()
+    r.record_refresh((R.TRACKS,))
     return r.store.read("top_tracks")
 
 
 def refresh_top_artists(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "rankings"), seed_genres=False)
     r.ranking(R.ARTISTS)
-    r.record_refresh()
+    r.record_refresh((R.ARTISTS,))
     return r.store.read("top_artists")
 
 
