@@ -233,3 +233,16 @@ def test_stream_genres_across_batches(spark, sf001):
         time.sleep(0.05)
     got = streams.stream_genre_enrichment(spark, str(landing), max_files_per_trigger=1)
     assert as_set(got) == as_set(streams.stream_genre_enrichment(spark, sf001))
+
+
+def test_ranking_stream_holds_only_useful_pages(spark, sf001):
+    """After the stream, no held page belongs to a refresh at or before the
+    listener's applied refresh."""
+    store = new_store(spark)
+    streams.stream_rankings(spark, sf001, store=store)
+    log = store.read("table_refresh_log").where(F.col("table_name") == "top_tracks")
+    held = store.read("pending_top_track_pages")
+    stale = held.join(log, "account_id").where(
+        F.date_trunc("millisecond", "polled_at") <= F.col("refreshed_at_utc"))
+    assert stale.count() == 0
+    assert held.count() < spark.read.parquet(f"{sf001}/top_track_pages.parquet").count()
