@@ -3,8 +3,9 @@
 Each feed contributes *sightings*: one row per track or artist object in a
 usable response, with the response's poll and landing times. A dimension row
 keeps the attributes of the latest sighting and the first and last sighting
-times. ``merge_dimension`` folds a new batch of sightings into a stored
-dimension: changed rows are updated, new ones inserted, the rest left alone.
+times. ``merge_track_dimension`` and ``merge_artist_dimension`` fold a new
+batch into a stored dimension: changed rows are updated, new ones inserted, the
+rest left alone.
 """
 
 from __future__ import annotations
@@ -92,31 +93,50 @@ def track_sightings_raw(plays: DataFrame, top_tracks: DataFrame, queue: DataFram
     return rows
 
 
-def artist_dimension(sightings: DataFrame, genres: DataFrame) -> DataFrame:
+def artist_dimension(sightings: DataFrame, genres: DataFrame, keep_names: bool = False) -> DataFrame:
     """One row per artist id: the name of the latest sighting (smallest name on
-    ties, a known name before a missing one), the number of distinct names, first and last sighting, and the
-    artist's distinct genres sorted ascending (empty when none)."""
+    ties, a known name before a missing one), the number of distinct names,
+    first and last sighting, and the artist's distinct genres sorted ascending
+    (empty when none). ``keep_names`` adds the sorted distinct names, which a
+    stored dimension keeps so that later merges can count names exactly."""
     # Reduce to one row per (id, name) first: a popular artist is sighted in
     # most responses, but has only a name or two.
     per_name = sightings.groupBy("artist_id", "artist").agg(
         F.min("polled_at").alias("first_seen"), F.max("polled_at").alias("last_seen"))
     dim = per_name.groupBy("artist_id").agg(
-        F.min_by("artist", F.struct((-F.unix_micros("last_seen")).alias("t"),
-                                    F.col("artist").isNull().alias("n"), F.col("artist"))).alias("artist"),
-        F.count("artist").alias("n_names"),
+        F.min_by("artist", _latest_name_order()).alias("artist"),
+        F.array_sort(F.collect_list("artist")).alias("names"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     g = (genres.where(F.col("artist_id").isNotNull() & F.col("genre").isNotNull())
          .groupBy("artist_id").agg(F.array_sort(F.collect_set("genre")).alias("genres")))
-    return (dim.join(g, "artist_id", "left")
-            .withColumn("genres", F.coalesce(F.col("genres"), F.array().cast("array<string>")))
-            .select("artist_id", "artist", "n_names", "first_seen", "last_seen", "genres"))
+    out = (dim.join(g, "artist_id", "left")
+           .withColumn("genres", F.coalesce(F.col("genres"), F.array().cast("array<string>")))
+           .withColumn("n_names", F.size("names").cast("long")))
+    cols = ["artist_id", "artist", "n_names", "first_seen", "last_seen", "genres"]
+    return out.select(*cols, "names") if keep_names else out.select(*cols)
 
 
-def merge_dimension(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Fold ``updates`` (one row per key) into ``stored``: keys present in the
-    updates take the update row, others keep the stored row."""
-    kept = stored.join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates.select(*stored.columns))
+def _latest_name_order():
+    """Ordering for ``min_by`` that puts the latest sighting's name first,
+    then a known name before a missing one, then the smallest name."""
+    return F.struct((-F.unix_micros("last_seen")).alias("t"), F.col("artist").isNull().alias("n"),
+                    F.col("artist"))
+
+
+def merge_artist_dimension(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch's artist rows (with ``names``) into a stored artist
+    dimension: names are united and counted again, the name of the later
+    sighting wins (smallest on ties), sightings widen, and the batch's genres,
+    read from the current genre table, replace the stored ones."""
+    both = (stored.select(*stored.columns, F.lit(0).alias("_batch"))
+            .unionByName(batch.select(*stored.columns, F.lit(1).alias("_batch"))))
+    merged = both.groupBy("artist_id").agg(
+        F.min_by("artist", _latest_name_order()).alias("artist"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.max_by("genres", "_batch").alias("genres"))
+    return merged.select("artist_id", "artist", F.size("names").cast("long").alias("n_names"),
+                         "first_seen", "last_seen", "genres", "names")
 
 
 def merge_track_dimension(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -316,18 +316,6 @@ def refresh_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-def _merge_dimension(spark: SparkSession, name: str, schema, rows: DataFrame, key: str) -> DataFrame:
-    """Merge ``rows`` into the stored dimension ``name`` of a new store: changed
-    keys are updated, new keys inserted, the rest kept."""
-    from encore.operators.dimensions import merge_dimension
-    store = fresh_store(spark, name)
-    store.register(name, schema)
-    store.ensure(name)
-    merged = merge_dimension(store.read(name), rows, key)
-    store.replace(name, merged)
-    return store.read(name)
-
-
 def track_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the track dimension from every feed into a stored dimension."""
     from encore.operators.dimensions import merge_track_dimension
@@ -341,10 +329,16 @@ def track_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def artist_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the artist dimension from every feed into a stored dimension."""
+    """Upsert the artist dimension from every feed into a stored dimension
+    (which keeps each artist's distinct names for later merges)."""
+    from encore.operators.dimensions import merge_artist_dimension
     from encore.plans.reports import artist_dimension_rows
-    rows = artist_dimension_rows(spark, folder)
-    return _merge_dimension(spark, "artist_dimension", rows.schema, rows, "artist_id")
+    rows = artist_dimension_rows(spark, folder, keep_names=True)
+    store = fresh_store(spark, "artist_dimension")
+    store.register("artist_dimension", rows.schema)
+    store.ensure("artist_dimension")
+    store.replace("artist_dimension", merge_artist_dimension(store.read("artist_dimension"), rows))
+    return store.read("artist_dimension").drop("names")
 
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -275,8 +275,9 @@ def track_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
     return D.track_dimension(D.track_sightings(*_dimension_sources(Feeds(spark, folder))))
 
 
-def artist_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
+def artist_dimension_rows(spark: SparkSession, folder: str, keep_names: bool = False) -> DataFrame:
+    """One row per artist id with its latest name, sightings and genres (no store involved)."""
     f = Feeds(spark, folder)
     plays, tracks, queue, playback = _dimension_sources(f)
     sightings = D.artist_sightings(plays, tracks, f.responses("top_artist_pages"), queue, playback)
-    return D.artist_dimension(sightings, f.all_genres)
+    return D.artist_dimension(sightings, f.all_genres, keep_names=keep_names)

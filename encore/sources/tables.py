@@ -33,8 +33,15 @@ PARTITIONING: dict[str, list[str]] = {"listening_history": ["played_at_date_utc"
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
-    """``df`` with exactly the columns of ``schema``, in its order and types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """``df`` with exactly the columns of ``schema``, in its order and types
+    (types equal but for nullability are left as they are)."""
+    have = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+
+    def column(f):
+        if have.get(f.name) == f.dataType.simpleString():
+            return F.col(f.name)
+        return F.col(f.name).cast(f.dataType).alias(f.name)
+    return df.select(*[column(f) for f in schema.fields])
 
 
 class TableStore:

@@ -246,3 +246,18 @@ def test_ranking_stream_holds_only_useful_pages(spark, sf001):
         F.date_trunc("millisecond", "polled_at") <= F.col("refreshed_at_utc"))
     assert stale.count() == 0
     assert held.count() < spark.read.parquet(f"{sf001}/top_track_pages.parquet").count()
+
+
+def test_artist_dimension_merged_in_two_batches(spark, sf001):
+    """Merging the artist rows of earlier landings, then of later ones, gives
+    the dimension built from all sightings at once."""
+    from encore.operators import dimensions as D
+    f = Feeds(spark, sf001)
+    sightings = D.artist_sightings(f.responses("play_polls"), f.responses("top_track_pages"),
+                                   f.responses("top_artist_pages"), f.responses("queue_polls"),
+                                   f.responses("playback_polls"))
+    cut = F.lit("2026-11-16 00:00:00").cast("timestamp")
+    early = D.artist_dimension(sightings.where(F.col("polled_at") < cut), f.all_genres, keep_names=True)
+    late = D.artist_dimension(sightings.where(F.col("polled_at") >= cut), f.all_genres, keep_names=True)
+    merged = D.merge_artist_dimension(early, late).drop("names")
+    assert as_set(merged) == as_set(D.artist_dimension(sightings, f.all_genres))
