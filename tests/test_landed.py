@@ -158,3 +158,27 @@ def test_devices_empty_or_invalid_poll_keeps_older_list(spark):
             (3, "acc", t3, t3, json.dumps({"devices": []}))]
     latest = SN.latest_valid_devices(parse_payload(envelope(spark, rows), "device_polls"))
     assert latest.collect()[0].response_id == 1
+
+
+def test_streak_ties_take_the_earliest(spark):
+    from encore.operators import listening as L
+    days = [1, 2, 4, 5, 7]  # two runs of two days: the earlier one is reported
+    history = spark.createDataFrame(
+        [("acc", dt.datetime(2026, 11, d, 10), dt.date(2026, 11, d)) for d in days] +
+        [("acc", dt.datetime(2026, 11, 2, 11), dt.date(2026, 11, 2))],
+        "account_id string, played_at_utc timestamp, played_at_date_utc date")
+    r = L.listening_streaks(history).collect()[0]
+    assert (r.longest_streak, r.streak_start, r.streak_end) == (2, dt.date(2026, 11, 1), dt.date(2026, 11, 2))
+
+
+def test_device_usage_counts_a_repeated_poll_once(spark):
+    den = {"id": "d", "name": "Den", "type": "TV", "is_active": False}
+    active = dict(den, is_active=True)
+    t1, t2 = T0, T0 + dt.timedelta(hours=1)
+    rows = [(1, "acc", t1, t1, json.dumps({"devices": [den]})),
+            (2, "acc", t1, t2, json.dumps({"devices": [den]})),     # the same poll landed again
+            (3, "acc", t2, t2, json.dumps({"devices": [den, dict(active, name="Den")]})),
+            (4, "acc", t2, t2, '{"error":{"status":500}}')]
+    out = SN.device_usage(parse_payload(envelope(spark, rows), "device_polls")).collect()
+    assert [(r.device_name, r.n_polls_seen, r.n_polls_active, r.first_seen, r.last_seen) for r in out] == [
+        ("Den", 2, 1, t1, t2)]
