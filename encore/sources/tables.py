@@ -29,7 +29,8 @@ class KeyViolation(ValueError):
 
 # Tables stored in one folder per value of these columns, so that jobs reading
 # a few days of history only list and scan those days.
-PARTITIONING: dict[str, list[str]] = {"listening_history": ["played_at_date_utc"]}
+PARTITIONING: dict[str, list[str]] = {"listening_history": ["played_at_date_utc"],
+                                      "daily_listening": ["played_at_date_utc"]}
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -137,6 +138,22 @@ class TableStore:
         kept = old.join(updates.select(*key).distinct(), key, "left_anti")
         self.replace(name, kept.unionByName(updates.select(*old.columns)))
 
+    def upsert_partitions(self, name: str, updates: DataFrame, key: list[str], stages) -> None:
+        """Upsert into a partitioned table, rewriting only the partitions the
+        updates fall in. The touched partition values (bounded, such as days)
+        are collected; the merged rows of those partitions are materialised
+        through ``stages`` first, so the overwrite never reads what it writes."""
+        parts = PARTITIONING[name]
+        self.ensure(name)
+        values = [r[0] for r in updates.select(*parts).distinct().collect()]
+        if not values:
+            return
+        old = self.read(name).where(F.col(parts[0]).isin(values))
+        merged = stages.materialize(
+            old.join(updates.select(*key).distinct(), key, "left_anti").unionByName(updates.select(*old.columns)))
+        (self._writer(name, merged).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .parquet(self._version_path(name, self._versions(name)[-1])))
+
     def count(self, name: str) -> DataFrame:
         return self.read(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows")

@@ -261,3 +261,18 @@ def test_artist_dimension_merged_in_two_batches(spark, sf001):
     late = D.artist_dimension(sightings.where(F.col("polled_at") >= cut), f.all_genres, keep_names=True)
     merged = D.merge_artist_dimension(early, late).drop("names")
     assert as_set(merged) == as_set(D.artist_dimension(sightings, f.all_genres))
+
+
+def test_stream_daily_over_several_batches(spark, sf001):
+    """Plays land in four files; each batch rewrites only the days it touched,
+    and the totals end equal to the batch computation."""
+    t = pq.read_table(f"{sf001}/play_polls.parquet").sort_by("landed_at")
+    landing = Path(tempfile.mkdtemp(prefix="encore-daily-", dir="/tmp"))
+    folder = landing / "play_polls.parquet"
+    folder.mkdir()
+    step = -(-t.num_rows // 4)
+    for i in range(4):
+        pq.write_table(t.slice(i * step, step), folder / f"chunk-{i}.parquet")
+        time.sleep(0.05)
+    got = streams.stream_daily_listening(spark, str(landing), max_files_per_trigger=1)
+    assert as_set(got) == as_set(reports.daily_listening(spark, sf001))
