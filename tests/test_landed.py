@@ -182,3 +182,16 @@ def test_device_usage_counts_a_repeated_poll_once(spark):
     out = SN.device_usage(parse_payload(envelope(spark, rows), "device_polls")).collect()
     assert [(r.device_name, r.n_polls_seen, r.n_polls_active, r.first_seen, r.last_seen) for r in out] == [
         ("Den", 2, 1, t1, t2)]
+
+
+def test_tag_lookup_pending_names(spark):
+    """A name with only malformed replies stays pending; an error reply counts
+    as answered; names are percent-encoded."""
+    missing = spark.createDataFrame([("1", "AC/DC & B*~é +"), ("2", "Answered"), ("3", "Errored")],
+                                    "artist_id string, artist string")
+    rows = [(1, "AC/DC & B*~é +", T0, T0, '{"toptags":'),            # made-up truncated reply
+            (2, "Answered", T0, T0, json.dumps({"toptags": {"tag": []}})),
+            (3, "Errored", T0, T0, '{"error":6,"message":"unknown artist"}')]
+    replies = parse_payload(spark.createDataFrame(rows, S.TAG_ENVELOPE), "tag_responses")
+    got = [tuple(r) for r in G.tag_lookup_requests(missing, replies).collect()]
+    assert got == [("1", "AC/DC & B*~é +", "AC/DC%20%26%20B%2A~%C3%A9%20%2B")]
