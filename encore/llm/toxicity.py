@@ -186,7 +186,7 @@ class ToxicityModel:
             p[name] -= (rate * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 48, rate: float = 0.01) -> ToxicityModel:
+def fit(texts: pa.Array, labels: np.ndarray, steps: int = 250, batch: int = 48, rate: float = 0.01) -> ToxicityModel:
     """Train on whole texts for about ``steps`` steps of ``batch`` texts. Each text is
     represented by the window that the network finds worst; in the first fifth of
     the steps, by a window drawn at random. Both labels weigh the same in total.
