@@ -28,9 +28,16 @@ def fold(doc_id: str, folds: int) -> Column:
 def sample_per_label(labelled: DataFrame, doc_id: str, label: str, per_label: int) -> DataFrame:
     """At most ``per_label`` rows of every value of ``label``, chosen by a hash of
     the id: the same rows in every run, at random with regard to their content.
-    Each task keeps its own best rows, so a label's rows never meet in full."""
+
+    The lowest hashes are taken. As hashes are spread evenly, those of a label lie
+    below twice the share that is wanted; only such rows are sorted, so what meets in
+    one task is bounded whatever the table's size."""
+    known = labelled.where(F.col(label).isNotNull())
+    counts = known.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_of"))
+    share = F.xxhash64(doc_id) / F.lit(2.0 ** 64) + 0.5
     order = Window.partitionBy(label).orderBy(F.xxhash64(doc_id), doc_id)
-    return (labelled.where(F.col(label).isNotNull())
+    return (known.join(counts, F.col(label) == F.col("_label"))
+            .where(share * F.col("_of") <= 2 * per_label + 50).drop("_label", "_of")
             .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label).drop("_n"))
 
 
