@@ -20,6 +20,9 @@ copies thus cost about one comparison for each document, not one for each pair.
 
 How rare a shingle is comes from counts over all documents in a table of fixed
 size. Any order of shingles gives the same links.
+
+Before texts are fetched for a comparison, bit maps of both sets rule out most pairs:
+a bit that only one map has stands for at least one shingle that only one set has.
 """
 
 from __future__ import annotations
@@ -40,13 +43,15 @@ from encore.session import Stages
 
 WORDS = 5
 PERCENT = 80
-CELL_BITS = 17
+CELL_BITS = 20
+CELLS_IN_BLOCK = 4096
 LARGEST_SMALL = 14
 # What comparing candidates costs for each listed shingle, beside listing it.
 COMPARING = 10
 LISTED_IN_PART = 400_000
 # A shingle is common, and its list dealt over several tasks, at so many times the usual count.
 COMMON = 8
+MAP_BITS = 2048
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -82,7 +87,7 @@ def boundary(sizes: dict[int, int], percent: int) -> int:
     def cost(limit: int) -> int:
         subsets = sum(k * sum(comb(n, needed(n, m, percent)) for m in partners(n, percent) if m <= limit)
                       for n, k in sizes.items() if n <= limit)
-        listed = sum(k * (n - ceil(percent * n / 100) + 1) for n, k in sizes.items()
+        listed = sum(k * (n - -(-percent * n // 100) + 1) for n, k in sizes.items()
                      if partners(n, percent)[-1] > limit)
         return subsets + COMPARING * listed
     return min(range(LARGEST_SMALL + 1), key=cost)
@@ -104,27 +109,52 @@ def subset_keys(mixed: np.ndarray, limit: int, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else mixed[:0]
 
 
-COUNTS = "doc_id long, size int, cell int, n long"
+COUNTS = "doc_id long, size int, bits binary, block int, cells binary"
 
 
 def count_shingles(docs: DataFrame, stages: Stages, words: int) -> DataFrame:
-    """One pass over all texts: the set size of each document, and how often each
-    cell of the table of shingles occurs (rows with a null doc_id and size)."""
+    """One pass over all texts: the set size and bit map of each document, and how
+    often each cell of the table of shingles occurs (rows with a block number and the
+    counts of its cells)."""
+    names = [c.split()[0] for c in COUNTS.split(", ")]
+
     def run(batches):
         cells = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
-            sizes = []
+            sizes, maps = [], []
             for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
+                bits = np.zeros(MAP_BITS, bool)
+                bits[(shingles % np.uint64(MAP_BITS)).astype(np.int64)] = True
+                maps.append(np.packbits(bits).tobytes())
                 np.add.at(cells, (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
-            none = pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.int64())
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int32()), *none], names=["doc_id", "size", "cell", "n"])
-        seen = np.flatnonzero(cells)
-        yield pa.record_batch([pa.nulls(len(seen), pa.int64()), pa.nulls(len(seen), pa.int32()),
-                               pa.array(seen, pa.int32()), pa.array(cells[seen])], names=["doc_id", "size", "cell", "n"])
+            none = pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int32()), pa.array(maps, pa.binary()), *none], names=names)
+        blocks = cells.astype(np.uint32).reshape(-1, CELLS_IN_BLOCK)
+        yield pa.record_batch([pa.nulls(len(blocks), kind) for kind in (pa.int64(), pa.int32(), pa.binary())]
+                              + [pa.array(np.arange(len(blocks), dtype=np.int32)),
+                                 pa.array([x.tobytes() for x in blocks], pa.binary())], names=names)
     return stages.materialize(docs.mapInArrow(run, COUNTS), "shingle-counts")
 
 
+def cell_totals(counts: DataFrame) -> np.ndarray:
+    """How often each cell occurs in all documents. Blocks are added up in tasks, one
+    row at a time; the table that reaches the driver has a fixed size."""
+    def add(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total = totals.setdefault(block, np.zeros(CELLS_IN_BLOCK, np.int64))
+                total += np.frombuffer(cells.as_buffer(), np.uint32)
+        yield pa.record_batch([pa.array(list(totals), pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())],
+                              names=["block", "cells"])
+    out = np.zeros(1 << CELL_BITS, np.int64)
+    for block, cells in (counts.where("block is not null").select("block", "cells").repartition("block")
+                         .mapInArrow(add, "block int, cells binary").collect()):
+        out[block * CELLS_IN_BLOCK:(block + 1) * CELLS_IN_BLOCK] = np.frombuffer(cells, np.int64)
+    return out
+
+
 LISTED = "part int, proof boolean, keys binary, ids binary, sizes binary, places binary"
 
 
@@ -147,8 +177,8 @@ def listed_shingles(docs: DataFrame, commonness: np.ndarray, limit: int, parts:
                     if n <= limit:
                         keys = np.unique(np.concatenate((whole, subset_keys(mixed, limit, percent))))
                     if partners(n, percent)[-1] > limit:
-                        level = commonness[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
-                        rare = np.sort((level << np.uint64(56)) | (shingles >> np.uint64(8)))[:n - ceil(percent * n / 100) + 1]
+                        level = commonness[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)].astype(np.uint64)
+                        rare = np.sort((level << np.uint64(56)) | (shingles >> np.uint64(8)))[:n - -(-percent * n // 100) + 1]
                         lists[0].append(rare)
                         lists[1].append(doc_id)
                         lists[2].append(n)
@@ -211,7 +241,39 @@ def shared_only(listed: DataFrame) -> DataFrame:
     return listed.repartition("part").sortWithinPartitions("part").mapInArrow(run, SHARED)
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def possible_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without those whose bit maps prove that they do not link."""
+    @F.arrow_udf("boolean")
+    def possible(map_a: pa.Array, map_b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (map_a, map_b))
+        both = size_a.to_numpy(zero_copy_only=False).astype(np.int64) + size_b.to_numpy(zero_copy_only=False)
+        apart = both - 2 * -(-percent * both // (100 + percent))
+        return pa.array(np.bitwise_count(a ^ b).sum(axis=1) <= apart)
+    for side in "ab":
+        pairs = pairs.join(maps.select(F.col("doc_id").alias(side), F.col("bits").alias(f"bits_{side}"),
+                                       F.col("size").alias(f"size_{side}")), side)
+    return pairs.where(possible("bits_a", "bits_b", "size_a", "size_b")).select("a", "b")
+
+
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among ``ids`` (id). A filter of fixed size
+    drops most of the others before any text is shuffled; the join is exact."""
+    bits = 22
+    place = F.shiftrightunsigned(F.xxhash64("id"), 64 - bits)
+    words = ids.groupBy(F.shiftright(place, 5).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(id), {64 - bits}) & 31 as int))")).alias("set")).toPandas()
+    known = np.zeros(1 << (bits - 5), np.int64)
+    known[words["word"]] = words["set"]
+
+    @F.arrow_udf("boolean")
+    def maybe(where: pa.Array) -> pa.Array:
+        where = where.to_numpy(zero_copy_only=False).astype(np.int64)
+        return pa.array((known[where >> 5] >> (where & 31)) & 1 == 1)
+    hashed = docs.withColumnRenamed("doc_id", "id").where("id is not null")
+    return hashed.where(maybe(place)).join(ids, "id", "left_semi")
+
+
+def linked_pairs(pairs: DataFrame, docs: DataFrame, stages: Stages, maps: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose whole shingle sets link."""
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -221,9 +283,11 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -
             shared = both - len(np.unique(np.concatenate((a, b))))
             out.append(bool(both) and 100 * shared >= percent * (both - shared))
         return pa.array(out, pa.bool_())
-    with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    with_both = with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    return with_both.where(linked("text_a", "text_b")).select("a", "b")
+    pairs = stages.materialize(possible_pairs(pairs, maps, percent), "possible")
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs)
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.where(linked("text_a", "text_b")).select("a", "b").distinct()
 
 
 def near_copies(docs: DataFrame, stages: Stages, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -235,12 +299,10 @@ def near_copies(docs: DataFrame, stages: Stages, words: int = WORDS, percent: in
     no component."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counts = count_shingles(docs, stages, words)
-    cells = counts.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    by_cell = np.zeros(1 << CELL_BITS)
-    by_cell[cells["cell"]] = cells["n"]
+    by_cell = cell_totals(counts)
     usual = max(np.median(by_cell), 1.0)
     # Counts near the usual one are chance; above it, steps of a factor of the square root of two.
-    commonness = np.clip(np.floor(2 * np.log2(np.maximum(by_cell / (1.5 * usual + 5), 1e-9))) + 1, 0, 60).astype(np.uint64)
+    commonness = np.clip(np.floor(2 * np.log2(np.maximum(by_cell / (1.25 * usual + 5), 1e-9))) + 1, 0, 60).astype(np.uint8)
     sizes = {r["size"]: r["k"] for r in counts.where("size between 1 and 60").groupBy("size")
              .agg(F.count(F.lit(1)).alias("k")).collect()}
     limit = boundary(sizes, percent)
@@ -257,13 +319,10 @@ def near_copies(docs: DataFrame, stages: Stages, words: int = WORDS, percent: in
         .select(F.least("id", "f.id").alias("a"), F.greatest("id", "f.id").alias("b"), "proof")
         .groupBy("a", "b").agg(F.max("proof").alias("proof")), "met")
     lists = shared.where("not proof")
-    texts = stages.materialize(
-        docs.withColumnRenamed("doc_id", "id").join(
-            lists.join(first.where("not proof").select("key"), "key", "left_semi").select("id").distinct(),
-            "id", "left_semi"), "candidates")
+    maps = counts.where("size is not null").select("doc_id", "size", "bits")
     links = stages.materialize(
         met.where("proof").select("a", "b").union(
-            linked_pairs(met.where("not proof").select("a", "b"), texts, words, percent)), "linked")
+            linked_pairs(met.where("not proof").select("a", "b"), docs, stages, maps, words, percent)), "linked")
     groups = stages.materialize(components(links, stages), "groups")
 
     # What is left: pairs within a list that are in different groups so far.
@@ -277,7 +336,7 @@ def near_copies(docs: DataFrame, stages: Stages, words: int = WORDS, percent: in
     open_pairs = (several.join(others, "key").where("component <> _component and (component = first or id < _id)").where(enough)
                   .select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct()
                   .join(met.select("a", "b"), ["a", "b"], "left_anti"))
-    more = stages.materialize(linked_pairs(open_pairs, texts, words, percent), "linked")
+    more = stages.materialize(linked_pairs(open_pairs, docs, stages, maps, words, percent), "linked")
     if not more.isEmpty():
         groups = components(links.union(more), stages)
     sized = counts.where("size is not null").select("doc_id", F.col("size").cast("long").alias("n_shingles"))
