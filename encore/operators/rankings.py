@@ -128,13 +128,3 @@ def ranking_movement(responses: DataFrame) -> DataFrame:
     return out.select("account_id", "time_range", "polled_at", "track_id",
                       F.col("rank").cast("int"), F.col("previous_rank").cast("int"),
                       (F.col("previous_rank") - F.col("rank")).cast("int").alias("change"))
-
-
-def refresh_log_rows(responses_tracks: DataFrame, responses_artists: DataFrame) -> DataFrame:
-    """One refresh-log row per account and ranking table: the latest complete
-    refresh time, kept to the millisecond."""
-    def rows(resp, table):
-        return latest_complete_refresh(resp, table).select(
-            "account_id", F.lit(BUILT[table]).alias("table_name"),
-            F.date_trunc("millisecond", "polled_at").alias("refreshed_at_utc"))
-    return rows(responses_tracks, TRACKS).unionByName(rows(responses_artists, ARTISTS))

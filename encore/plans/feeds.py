@@ -99,7 +99,3 @@ class Feeds:
     def all_responses(self) -> dict[str, DataFrame]:
         from encore.schemas import LANDED_TABLES
         return {t: self.responses(t) for t in LANDED_TABLES}
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

@@ -96,8 +96,8 @@ class Refresh:
     # -- rankings ------------------------------------------------------------------
 
     def ranking(self, table: str) -> None:
-        """Replace the ranking of every listener with a complete refresh. A
-        listener whose refresh breaks the table's rules keeps its old ranking."""
+        """Replace the ranking of every listener with a complete refresh. All its
+        rows are kept; the key-violation report lists missing ids and long names."""
         responses = self.feeds.responses(table)
         # Materialise the (small) refresh list and the ranking rows once: the
         # key check, the account selection and the write all read them.
@@ -106,21 +106,7 @@ class Refresh:
         rows = R.FLATTEN[table](R.ranked_items(R.refresh_pages(responses, table, latest), table))
         rows = self.stages.materialize(rows.drop("polled_at"))
         built = R.BUILT[table]
-        refreshed = latest.select("account_id")
-        bad = self._accounts_breaking(rows, built)
-        rows = rows.join(bad, "account_id", "left_anti")
-        refreshed = refreshed.join(bad, "account_id", "left_anti")
-        self.store.replace_accounts(built, validated(rows, built), refreshed)
-
-    def _accounts_breaking(self, rows: DataFrame, table: str) -> DataFrame:
-        req = S.REQUIRED.get(table, []) + S.TABLE_KEYS[table]
-        limits = S.LENGTH_LIMITS.get(table, {})
-        cond = F.lit(False)
-        for c in req:
-            cond = cond | F.col(c).isNull()
-        for c, n in limits.items():
-            cond = cond | (F.length(c) > n)
-        return rows.where(cond).select("account_id").distinct()
+        self.store.replace_accounts(built, rows, latest.select("account_id"))
 
     def record_refresh(self, tables: tuple[str, ...] = (R.TRACKS, R.ARTISTS)) -> None:
         """Set each refreshed listener's refresh time for the given ranking

@@ -124,7 +124,7 @@ def approx_referenced_artists(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     ids = (f.history.select("artist_id").unionByName(f.top_tracks.select("artist_id"))
            .unionByName(f.top_artists.select("artist_id")))
-    return ids.agg(F.approx_count_distinct("artist_id", 0.005).alias("n_artists"))
+    return ids.agg(F.hll_sketch_estimate(F.hll_sketch_agg("artist_id", F.lit(16))).alias("n_artists"))
 
 
 # --- genres --------------------------------------------------------------------

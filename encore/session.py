@@ -3,13 +3,11 @@
 Every job computes days, hours and minutes in UTC, so ``utc`` pins the session
 time zone. Jobs that write tables or keep stream checkpoints put them under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``); a folder of our
-own is chosen only when the session names none, as in local runs.
+the session's warehouse serves where it names none.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +36,13 @@ def utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local folder
-    only when the session names none."""
+    """The shared checkpoint folder of the session, or one in its warehouse, which all
+    executors share too, where the session names none."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="encore-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     return root.rstrip("/")
 
 
@@ -87,12 +83,3 @@ class Stages:
             p = jvm.org.apache.hadoop.fs.Path(path)
             p.getFileSystem(conf).delete(p, True)
         self.paths.clear()
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

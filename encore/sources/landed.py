@@ -91,34 +91,13 @@ class Landing:
         """Raw landed rows of ``table`` with the declared envelope schema."""
         return self._read(table, S.LANDED_TABLES[table][0])
 
-    # Landed tables up to this size may be spread across all cores before the
-    # parse; shuffling them costs less than parsing them in a few tasks.
-    SPREAD_LIMIT_BYTES = 1 << 30
-
-    def _size(self, path: str) -> int:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
-
-    def _spread(self, df: DataFrame, table: str) -> DataFrame:
-        """Spread a small landed table whose scan yields fewer partitions than
-        the cluster has cores (a few files of one row group each) round-robin
-        before the JSON parse, so parsing runs on every core. Tables over
-        ``SPREAD_LIMIT_BYTES`` are never reshuffled: their scan already splits
-        into many partitions, and moving raw payloads would cost more than it saves."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if self._size(self.path(table)) <= self.SPREAD_LIMIT_BYTES and df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-        return df
-
     def responses(self, table: str) -> DataFrame:
         """Landed rows of ``table`` with the payload parsed and classified."""
-        return parse_payload(self._spread(self.envelope(table), table), table)
+        return parse_payload(self.envelope(table), table)
 
     def classified(self, table: str) -> DataFrame:
         """Landed rows of ``table`` with only their kind and error status (a
-        light parse that needs no spreading)."""
+        light parse)."""
         return parse_payload(self.envelope(table), table, classify_only=True)
 
     def usable(self, table: str) -> DataFrame:

@@ -159,29 +159,6 @@ class TableStore:
             F.lit(name).alias("table_name"), "n_rows")
 
 
-def check_keys(df: DataFrame, table: str) -> DataFrame:
-    """Rows of ``df`` breaking ``table``'s rules: a null or repeated key, a
-    missing required column, or a value over its length limit. One row per
-    offence: (rule, column_name, value)."""
-    key = S.TABLE_KEYS[table]
-    checks = []
-    dup = (df.groupBy(*key).count().where(F.col("count") > 1)
-           .select(F.lit("duplicate_key").alias("rule"), F.lit(",".join(key)).alias("column_name"),
-                   F.concat_ws("|", *[F.col(k).cast("string") for k in key]).alias("value")))
-    checks.append(dup)
-    for c in key + S.REQUIRED.get(table, []):
-        checks.append(df.where(F.col(c).isNull()).select(
-            F.lit("null_key").alias("rule"), F.lit(c).alias("column_name"),
-            F.lit(None).cast("string").alias("value")))
-    for c, limit in S.LENGTH_LIMITS.get(table, {}).items():
-        checks.append(df.where(F.length(c) > limit).select(
-            F.lit("too_long").alias("rule"), F.lit(c).alias("column_name"), F.col(c).alias("value")))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
-
-
 def validated(df: DataFrame, table: str) -> DataFrame:
     """``df`` after checking ``table``'s rules; raises ``KeyViolation`` and writes
     nothing if any row breaks them. One job: rows are grouped by key, and the
