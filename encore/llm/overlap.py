@@ -51,7 +51,8 @@ COMPARING = 10
 LISTED_IN_PART = 400_000
 # A shingle is common, and its list dealt over several tasks, at so many times the usual count.
 COMMON = 8
-MAP_BITS = 2048
+# A set's bit map has about a bit for each shingle, within these bounds.
+LEAST_MAP_BITS, MOST_MAP_BITS = 1 << 11, 1 << 16
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -109,6 +110,27 @@ def subset_keys(mixed: np.ndarray, limit: int, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else mixed[:0]
 
 
+def bit_map(shingles: np.ndarray) -> bytes:
+    """The bits that a set's shingles fall on. The number of bits is a power of two."""
+    size = min(max(1 << len(shingles).bit_length(), LEAST_MAP_BITS), MOST_MAP_BITS)
+    bits = np.zeros(size, bool)
+    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def differing_bits(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """How many bits only one map of each pair has. The larger map is folded to the
+    size of the smaller one first."""
+    sizes = np.array([[len(a), len(b)] for a, b in zip(left, right)], np.int64).reshape(-1, 2)
+    out = np.zeros(len(sizes), np.int64)
+    for pair in np.unique(sizes, axis=0):
+        rows = np.flatnonzero((sizes == pair).all(axis=1))
+        a, b = (np.bitwise_or.reduce(np.frombuffer(b"".join(maps[i] for i in rows), np.uint64)
+                                     .reshape(len(rows), -1, pair.min() // 8), axis=1) for maps in (left, right))
+        out[rows] = np.bitwise_count(a ^ b).sum(axis=1)
+    return out
+
+
 COUNTS = "doc_id long, size int, bits binary, block int, cells binary"
 
 
@@ -124,9 +146,7 @@ def count_shingles(docs: DataFrame, stages: Stages, words: int) -> DataFrame:
             sizes, maps = [], []
             for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
-                bits = np.zeros(MAP_BITS, bool)
-                bits[(shingles % np.uint64(MAP_BITS)).astype(np.int64)] = True
-                maps.append(np.packbits(bits).tobytes())
+                maps.append(bit_map(shingles))
                 np.add.at(cells, (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
             none = pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int32()), pa.array(maps, pa.binary()), *none], names=names)
@@ -245,10 +265,9 @@ def possible_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame
     """``pairs`` (a, b) without those whose bit maps prove that they do not link."""
     @F.arrow_udf("boolean")
     def possible(map_a: pa.Array, map_b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (map_a, map_b))
         both = size_a.to_numpy(zero_copy_only=False).astype(np.int64) + size_b.to_numpy(zero_copy_only=False)
         apart = both - 2 * -(-percent * both // (100 + percent))
-        return pa.array(np.bitwise_count(a ^ b).sum(axis=1) <= apart)
+        return pa.array(differing_bits(map_a.to_pylist(), map_b.to_pylist()) <= apart)
     for side in "ab":
         pairs = pairs.join(maps.select(F.col("doc_id").alias(side), F.col("bits").alias(f"bits_{side}"),
                                        F.col("size").alias(f"size_{side}")), side)

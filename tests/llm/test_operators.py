@@ -51,6 +51,17 @@ def test_shingle_groups_equal_brute_force(spark):
     assert got == brute_groups(texts)
 
 
+def test_bit_maps_never_differ_in_more_places_than_the_sets():
+    draw = np.random.default_rng(1)
+    pool = draw.integers(0, 1 << 63, 90000, dtype=np.uint64)
+    sets = [pool[:n] for n in (1, 1500, 2100, 4000, 5000, 80000)] + [pool[40000:45000]]
+    pairs = [(a, b) for a in sets for b in sets]
+    found = overlap.differing_bits(*([overlap.bit_map(p[k]) for p in pairs] for k in (0, 1)))
+    for (a, b), bits in zip(pairs, found):
+        assert bits <= len(np.setxor1d(a, b))
+    assert found[-3] > 0.25 * 10000  # two sets of 5,000 without a common shingle are told apart
+
+
 def test_shingle_groups_of_an_empty_table(spark):
     assert overlap.near_copies(spark.createDataFrame([], "doc_id long, text string"), Stages(spark)).count() == 0
 
