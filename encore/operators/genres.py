@@ -20,6 +20,7 @@ UNKNOWN = "unknown"
 UNASSIGNED = "unassigned"
 MAX_TAGS = 5
 GENRE_MAX_LEN = S.LENGTH_LIMITS["artist_genres"]["genre"]
+ARTIST_ID_MAX_LEN = S.LENGTH_LIMITS["artist_genres"]["artist_id"]
 
 
 def artist_pairs(*frames: DataFrame) -> DataFrame:
@@ -82,9 +83,10 @@ def genres_from_tags(tag_responses: DataFrame) -> DataFrame:
 def enrich_genres(missing: DataFrame, name_genres: DataFrame) -> DataFrame:
     """New genre rows for missing artists, by exact name. Different ids sharing
     a name both get its genres; when one id's two names give one genre the
-    smallest name is kept; genres over the length limit are left out."""
+    smallest name is kept; genres and artists whose text is over the length limit are
+    left out (such an artist stays among the missing ones)."""
     rows = (missing.join(name_genres.select("artist", "genre"), "artist")
-            .where(F.length("genre") <= GENRE_MAX_LEN))
+            .where((F.length("genre") <= GENRE_MAX_LEN) & (F.length("artist_id") <= ARTIST_ID_MAX_LEN)))
     return rows.groupBy("artist_id", "genre").agg(F.min("artist").alias("artist")).select(
         "artist_id", "artist", "genre")
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore import schemas as S
-from encore.functions.scalar import first_element, parse_played_at
-from encore.operators.genres import tags_to_genres
+from encore.functions.scalar import first_element, normalize_genre, parse_played_at
+from encore.operators.genres import MAX_TAGS
 from encore.operators.ordering import sliced_lag
 from encore.sources.landed import ERROR, MALFORMED, OK, is_usable
 
@@ -103,9 +103,11 @@ def _null_or_long(value, limit: int):
 def key_violations(responses: dict[str, DataFrame]) -> DataFrame:
     """Source values that break a built table's key, not-null or length rules
     and so would block its write. Responses are JSON objects without an error
-    field; an exact repeat counts once. One row per offending value."""
+    field; an exact repeat counts once. One row per offending value, ``position``
+    being its place in the response's list. Only offending values are shuffled, to
+    leave out repeats."""
     def ok(table):
-        return responses[table].where(F.col("kind") == OK).dropDuplicates(["response_id"])
+        return responses[table].where(F.col("kind") == OK)
 
     out = []
     # listening_history: a play time that does not parse leaves the key null.
@@ -130,18 +132,19 @@ def key_violations(responses: dict[str, DataFrame]) -> DataFrame:
     rule = _null_or_long(name, S.LENGTH_LIMITS["available_devices"]["device_name"])
     out.append(devices.where(rule.isNotNull()).select(
         *_violation("available_devices", rule, "device_name", F.col("response_id"), F.col("pos") + 1, name)))
-    dups = (devices.where(name.isNotNull()).groupBy("response_id", F.col("d.name").alias("name"))
-            .count().where(F.col("count") > 1))
+    names = F.filter("doc.devices.name", lambda n: n.isNotNull())
+    repeated = F.filter(F.array_distinct(names), lambda n: F.size(F.filter(names, lambda other: other == n)) > 1)
+    dups = ok("device_polls").select("response_id", F.explode(repeated).alias("name"))
     out.append(dups.select(*_violation("available_devices", F.lit("duplicate_key"), "device_name",
                                        F.col("response_id"), F.lit(None), F.col("name"))))
     # artist_genres: a kept tag (first five, lower-cased, deduplicated) over 255 characters.
-    tags = ok("tag_responses").select("response_id", F.col("doc.toptags.tag.name").alias("tags"))
-    genres = tags_to_genres(tags, subject="response_id")
+    tags = F.transform(F.slice("doc.toptags.tag.name", 1, MAX_TAGS), normalize_genre)
     limit = S.LENGTH_LIMITS["artist_genres"]["genre"]
-    out.append(genres.where(F.length("genre") > limit).select(
-        *_violation("artist_genres", F.lit("too_long"), "genre", F.col("response_id"),
-                    F.col("genre_rank"), F.col("genre"))))
-    return union_all(out)
+    too_long = F.filter(F.array_distinct(tags), lambda g: F.length(g) > limit)
+    genres = ok("tag_responses").select("response_id", tags.alias("tags"), F.explode(too_long).alias("genre"))
+    out.append(genres.select(*_violation("artist_genres", F.lit("too_long"), "genre", F.col("response_id"),
+                                         F.array_position("tags", F.col("genre")), F.col("genre"))))
+    return union_all(out).dropDuplicates()
 
 
 def play_conflicts(items: DataFrame, history: DataFrame) -> DataFrame:

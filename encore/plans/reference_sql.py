@@ -608,9 +608,8 @@ tags AS (
          unnest(range(CAST(coalesce(json_array_length(payload, '$.toptags.tag'), 0) AS BIGINT))) AS pos
   FROM (SELECT DISTINCT response_id, payload FROM tag_responses WHERE {_OK})),
 kept AS (
-  SELECT response_id, genre, row_number() OVER (PARTITION BY response_id ORDER BY p) AS genre_rank FROM (
-    SELECT response_id, lower(tag) AS genre, min(pos) AS p FROM tags WHERE pos < 5 AND tag IS NOT NULL
-    GROUP BY response_id, lower(tag)))
+  SELECT response_id, lower(tag) AS genre, min(pos) + 1 AS position FROM tags WHERE pos < 5 AND tag IS NOT NULL
+  GROUP BY response_id, lower(tag))
 SELECT 'listening_history' AS table_name, 'null_key' AS rule, 'played_at_utc' AS column_name, response_id,
        CAST(pos + 1 AS INTEGER) AS position, it->>'$.played_at' AS value
 FROM plays WHERE try_cast(it->>'$.played_at' AS TIMESTAMPTZ) IS NULL
@@ -634,7 +633,7 @@ UNION ALL
 SELECT 'available_devices', 'duplicate_key', 'device_name', response_id, CAST(NULL AS INTEGER), it->>'$.name'
 FROM devices WHERE it->>'$.name' IS NOT NULL GROUP BY response_id, it->>'$.name' HAVING count(*) > 1
 UNION ALL
-SELECT 'artist_genres', 'too_long', 'genre', response_id, CAST(genre_rank AS INTEGER), genre
+SELECT 'artist_genres', 'too_long', 'genre', response_id, CAST(position AS INTEGER), genre
 FROM kept WHERE length(genre) > 255"""
 
 ROW_COUNTS_SQL = "\nUNION ALL\n".join(

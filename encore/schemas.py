@@ -49,11 +49,9 @@ LANDED_TABLES: dict[str, tuple[T.StructType, str]] = {
 
 # --- payloads ----------------------------------------------------------------
 
-# Fields shared by every payload: the error body (kept as raw JSON text, since
-# the music API sends an object and the tag API a number) and the text of a
-# response that is not a JSON object.
-CORRUPT = "_corrupt_record"
-_COMMON = (("error", S), (CORRUPT, S))
+# Shared by every payload: the error body, kept as raw JSON text, since the music
+# API sends an object and the tag API a number.
+_COMMON = (("error", S),)
 
 IMAGE = T.ArrayType(struct(("url", S)))
 ARTIST_REF = T.ArrayType(struct(("id", S), ("name", S)))

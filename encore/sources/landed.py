@@ -10,7 +10,10 @@ Every parsed response gets a ``kind``:
 * ``empty``     - null payload: the API answered with no content;
 * ``ok``        - a JSON object without an ``error`` field;
 * ``error``     - a JSON object with a top-level ``error`` field;
-* ``malformed`` - text that is not a JSON object (truncated, a bare value, empty).
+* ``malformed`` - text that is not one JSON object (truncated, a bare value, empty,
+  an object followed by other text).
+
+A field of another type than declared is null; the rest of its response stays.
 
 Malformed and error responses never reach a built table (the tag API's error
 reply is the exception: it is a valid answer with no tags).
@@ -20,16 +23,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore import schemas as S
 
 EMPTY, OK, ERROR, MALFORMED = "empty", "ok", "error", "malformed"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT}
-
 
 # Enough of any payload to classify it: malformed text fails to parse whatever
 # fields are declared, and an error body has a top-level ``error`` field.
-CLASSIFY_ONLY = S.struct(("error", S.S), (S.CORRUPT, S.S))
+CLASSIFY_ONLY = S.struct(("error", S.S))
+
+
+def as_text(kind: T.DataType) -> T.DataType:
+    """``kind`` with text in place of every number and boolean."""
+    if isinstance(kind, T.StructType):
+        return S.struct(*[(f.name, as_text(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(as_text(kind.elementType))
+    return T.StringType()
 
 
 def parse_payload(df: DataFrame, table: str, payload: str = "payload",
@@ -39,13 +50,20 @@ def parse_payload(df: DataFrame, table: str, payload: str = "payload",
     the payload is parsed for its kind and status alone, which is all the
     quarantine needs."""
     schema = CLASSIFY_ONLY if classify_only else S.PAYLOADS[table]
-    doc = F.from_json(F.col(payload), schema, JSON_OPTIONS)
+    # In brackets, text is an array of one object exactly when it is one object. The
+    # parser skips what follows the closing bracket, so the text must end its object.
+    # Values are read as text and cast one by one: a wrong one is null by itself.
+    whole = F.rtrim(F.translate(payload, "\t\r\n", "   ")).endswith("}")
+    objects = F.from_json(F.when(whole, F.concat(F.lit("["), F.col(payload), F.lit("]"))),
+                          T.ArrayType(as_text(schema)))
+    doc = F.transform(F.array(objects), lambda found: F.struct(
+        F.when(F.size(found) == 1, F.get(found, F.lit(0)).try_cast(schema)).alias("doc")))
     # The parse goes through a one-row generator so that it runs exactly once
     # per response: a plain column would be inlined by the optimizer into every
     # filter and projection that reads it, parsing the same text many times.
-    parsed = df.select("*", F.inline(F.array(F.struct(doc.alias("doc")))))
+    parsed = df.select("*", F.inline(doc))
     kind = (F.when(F.col(payload).isNull(), F.lit(EMPTY))
-            .when(F.col("doc").isNull() | F.col(f"doc.{S.CORRUPT}").isNotNull(), F.lit(MALFORMED))
+            .when(F.col("doc").isNull(), F.lit(MALFORMED))
             .when(F.col("doc.error").isNotNull(), F.lit(ERROR))
             .otherwise(F.lit(OK)))
     status = F.when(F.col("kind") == ERROR,
@@ -65,15 +83,17 @@ class Landing:
 
     ``folder`` holds one Parquet table per landed feed, named after the feed
     (``play_polls.parquet`` or a ``play_polls`` directory of Parquet files), plus
-    the stored ``known_genres`` seed. Absent tables read as empty.
+    the stored ``known_genres`` seed. An absent table reads as empty, but a folder
+    without any landed table is an error.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def path(self, table: str) -> str | None:
+        """Where ``table`` lies, if the folder has it."""
+        return next(filter(self._exists, (f"{self.folder}/{table}.parquet", f"{self.folder}/{table}")), None)
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -83,7 +103,9 @@ class Landing:
 
     def _read(self, table: str, schema) -> DataFrame:
         path = self.path(table)
-        if not self._exists(path):
+        if path is None:
+            if not any(map(self.path, S.LANDED_TABLES)):
+                raise FileNotFoundError(f"no landed table in {self.folder}")
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 

@@ -27,7 +27,7 @@ def test_each_rule(spark):
     artists = [(3, "acc", T0, T0, "short_term", 0, json.dumps({"items": [{"id": None}, {"id": "a"}]}))]
     devices = [(4, "acc", T0, T0, json.dumps({"devices": [
         {"name": "Den"}, {"name": "Den"}, {"name": None}, {"name": LONG_NAME}]}))]
-    tags = [(5, "Artist", T0, T0, json.dumps({"toptags": {"tag": [{"name": "rock"}, {"name": LONG_TAG}]}}))]
+    tags = [(5, "Artist", T0, T0, json.dumps({"toptags": {"tag": [{"name": "rock"}, {"name": "Rock"}, {"name": LONG_TAG}]}}))]
     responses = {
         "play_polls": parse_payload(spark.createDataFrame(plays + plays, S.ACCOUNT_ENVELOPE), "play_polls"),
         "top_track_pages": parse_payload(spark.createDataFrame(tracks, S.PAGE_ENVELOPE), "top_track_pages"),
@@ -46,6 +46,6 @@ def test_each_rule(spark):
         ("available_devices", "null_key", "device_name", 4, 3, None),
         ("available_devices", "too_long", "device_name", 4, 4, LONG_NAME),
         ("available_devices", "duplicate_key", "device_name", 4, None, "Den"),
-        ("artist_genres", "too_long", "genre", 5, 2, LONG_TAG.lower()),
+        ("artist_genres", "too_long", "genre", 5, 3, LONG_TAG.lower()),
     ], key=repr)
     assert got == want

@@ -13,7 +13,7 @@ from encore.operators import genres as G
 from encore.operators import plays as P
 from encore.operators import rankings as R
 from encore.operators import snapshots as SN
-from encore.sources.landed import parse_payload
+from encore.sources.landed import Landing, parse_payload
 
 T0 = dt.datetime(2026, 11, 2, 12, 0, 0)
 
@@ -37,11 +37,35 @@ def test_kinds(spark):
             (3, "x", T0, T0, '{"error":{"status":429,"message":"slow down"}}'),
             (4, "x", T0, T0, '{"items":[{"played_at"'),
             (5, "x", T0, T0, "[1, 2]"),
-            (6, "x", T0, T0, "")]
+            (6, "x", T0, T0, ""),
+            (7, "x", T0, T0, '{"items":[]} and more'),
+            (8, "x", T0, T0, '{"items":[]},{"items":[]}'),
+            (9, "x", T0, T0, '{"items":[]}]'),
+            (10, "x", T0, T0, '{"items":"none"}\r\n')]
+    light = parse_payload(envelope(spark, rows), "play_polls", classify_only=True).select("response_id", "kind", "status")
     got = parse_payload(envelope(spark, rows), "play_polls").select("response_id", "kind", "status").collect()
     assert [(r.kind, r.status) for r in sorted(got)] == [
         ("ok", None), ("empty", None), ("error", 429), ("malformed", None), ("malformed", None),
-        ("malformed", None)]
+        ("malformed", None), ("malformed", None), ("malformed", None), ("malformed", None), ("ok", None)]
+    assert sorted(light.collect()) == sorted(got)
+
+
+def test_a_mistyped_field_is_null_by_itself(spark):
+    items = [{"played_at": "2026-11-02T11:00:00Z", "track": track("t1", popularity=55.5, explicit="maybe")},
+             {"played_at": "2026-11-02T11:05:00Z", "track": track("t2", popularity=7, explicit=True, duration_ms="1000")},
+             {"played_at": "2026-11-02T11:10:00Z", "track": track("t3") | {"album": "a name"}}]
+    rows = [(1, "acc", T0, T0, json.dumps({"items": items}))]
+    out = P.play_items(parse_payload(envelope(spark, rows), "play_polls")).orderBy("position").collect()
+    assert [(r.track_id, r.popularity, r.explicit, r.duration_ms, r.album) for r in out] == [
+        ("t1", None, None, 210000, "Album"), ("t2", 7, True, 1000, "Album"), ("t3", None, None, 210000, None)]
+
+
+def test_folder_names(spark, tmp_path):
+    envelope(spark, [(1, "x", T0, T0, None)]).write.parquet(str(tmp_path / "play_polls"))
+    landing = Landing(spark, str(tmp_path))
+    assert landing.envelope("play_polls").count() == 1 and landing.envelope("queue_polls").count() == 0
+    with pytest.raises(FileNotFoundError):
+        Landing(spark, str(tmp_path / "play_polls")).envelope("play_polls")
 
 
 def test_flatten_play_edge_cases(spark):
@@ -195,3 +219,9 @@ def test_tag_lookup_pending_names(spark):
     replies = parse_payload(spark.createDataFrame(rows, S.TAG_ENVELOPE), "tag_responses")
     got = [tuple(r) for r in G.tag_lookup_requests(missing, replies).collect()]
     assert got == [("1", "AC/DC & B*~é +", "AC/DC%20%26%20B%2A~%C3%A9%20%2B")]
+
+
+def test_an_over_long_artist_id_is_left_out_alone(spark):
+    missing = spark.createDataFrame([("a" * 101, "One"), ("b", "One")], "artist_id string, artist string")
+    genres = spark.createDataFrame([("One", "rock")], "artist string, genre string")
+    assert [tuple(r) for r in G.enrich_genres(missing, genres).collect()] == [("b", "One", "rock")]
