@@ -128,3 +128,26 @@ def ranking_movement(responses: DataFrame) -> DataFrame:
     return out.select("account_id", "time_range", "polled_at", "track_id",
                       F.col("rank").cast("int"), F.col("previous_rank").cast("int"),
                       (F.col("previous_rank") - F.col("rank")).cast("int").alias("change"))
+
+
+def ranking_vs_history(responses: DataFrame, history: DataFrame, days: int = 28) -> DataFrame:
+    """The service's short-term ranking of each listener's latest complete refresh beside
+    their own plays in the ``days`` before it: one row for each track of either side.
+
+    Tracks with equally many plays share a rank. It is summed up over the distinct
+    play counts of a listener, so a listener with very many tracks needs no sort of them."""
+    latest = latest_complete_refresh(responses, TRACKS)
+    items = ranked_items(refresh_pages(responses, TRACKS, latest).where("time_range = 'short_term'"), TRACKS)
+    key = ["account_id", "track_id"]
+    service = (items.select("account_id", F.col("item.id").alias("track_id"), "rank").where("track_id is not null")
+               .groupBy(*key).agg(F.min("rank").alias("service_rank")))
+    plays = (history.select(*key, "played_at_utc").where("track_id is not null").join(latest, "account_id")
+             .where((F.col("played_at_utc") <= F.col("polled_at"))
+                    & (F.col("played_at_utc") > F.col("polled_at") - F.expr(f"interval {days} days")))
+             .groupBy(*key).agg(F.count(F.lit(1)).alias("n_plays")))
+    more = Window.partitionBy("account_id").orderBy(F.desc("n_plays")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (plays.groupBy("account_id", "n_plays").agg(F.count(F.lit(1)).alias("_tracks"))
+             .select("account_id", "n_plays",
+                     (F.coalesce(F.sum("_tracks").over(more), F.lit(0)) + 1).cast("int").alias("history_rank")))
+    return (service.join(plays.join(ranks, ["account_id", "n_plays"]), key, "full")
+            .select(*key, "service_rank", F.coalesce("n_plays", F.lit(0)).cast("long").alias("n_plays"), "history_rank"))

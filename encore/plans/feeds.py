@@ -66,6 +66,10 @@ class Feeds:
     def known_genres(self) -> DataFrame:
         return self.landing.known_genres()
 
+    @cached_property
+    def archive(self) -> DataFrame:
+        return self.landing.play_archive()
+
     @cached_property
     def universe(self) -> DataFrame:
         return G.artist_universe(self.history, self.top_tracks, self.top_artists)

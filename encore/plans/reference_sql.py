@@ -671,7 +671,32 @@ LEFT JOIN best o ON o.account_id = b.account_id AND o.time_range = b.time_range
                 AND o.polled_at = p.prev_at AND o.track_id = b.track_id"""
 
 # Query name -> SQL stating its result.
+RANKING_VS_HISTORY_SQL = f"""WITH {_complete_refresh_cte('top_track_pages', 10, 500, _TRACK_ITEM)},
+service AS (SELECT account_id, track_id, min(rank) AS service_rank FROM ranked
+            WHERE time_range = 'short_term' AND track_id IS NOT NULL GROUP BY ALL),
+own AS (SELECT account_id, track_id, count(*) AS n_plays FROM ({MERGE_HISTORY_SQL}) JOIN latest USING (account_id)
+        WHERE track_id IS NOT NULL AND played_at_utc <= polled_at AND played_at_utc > polled_at - INTERVAL 28 DAYS
+        GROUP BY ALL),
+placed AS (SELECT *, CAST(rank() OVER (PARTITION BY account_id ORDER BY n_plays DESC) AS INTEGER) AS history_rank FROM own)
+SELECT account_id, track_id, service_rank, coalesce(n_plays, 0) AS n_plays, history_rank
+FROM service FULL JOIN placed USING (account_id, track_id)"""
+
+IMPORT_ARCHIVE_SQL = f"""WITH stored AS (SELECT * FROM ({MERGE_HISTORY_SQL})),
+archive AS (
+  SELECT *, date_trunc('second', played_at AT TIME ZONE 'UTC') AS started FROM play_archive
+  QUALIFY row_number() OVER (PARTITION BY account_id, date_trunc('second', played_at) ORDER BY play_id) = 1)
+SELECT s.*, a.played_ms FROM stored s
+LEFT JOIN archive a ON a.account_id = s.account_id AND a.started = date_trunc('second', s.played_at_utc)
+UNION ALL BY NAME
+SELECT account_id, started AS played_at_utc, track_name, artist, artist_id, track_id, played_ms,
+       date_trunc('minute', started) AS played_at_minute_utc, date_trunc('hour', started) AS played_at_hour_utc,
+       CAST(started AS DATE) AS played_at_date_utc
+FROM archive a WHERE NOT EXISTS (
+  SELECT 1 FROM stored s WHERE a.account_id = s.account_id AND a.started = date_trunc('second', s.played_at_utc))"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "ranking_vs_history": RANKING_VS_HISTORY_SQL,
+    "import_archive": IMPORT_ARCHIVE_SQL,
     "merge_history": MERGE_HISTORY_SQL,
     "replay_recent_plays": MERGE_HISTORY_SQL,
     "play_items": PLAY_ITEMS_SQL,

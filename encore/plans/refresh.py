@@ -18,7 +18,9 @@ same run. Running the same input twice changes no table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas as S
@@ -27,11 +29,14 @@ from encore.operators import plays as P
 from encore.operators import quality as Q
 from encore.operators import rankings as R
 from encore.operators import snapshots as SN
+from encore.operators.archive import with_archive
 from encore.plans.feeds import Feeds
 from encore.session import Stages, work_folder
 from encore.session import materialize as materialize_once
 from encore.sources.tables import TableStore, validated
 
+log = logging.getLogger(__name__)
+
 TABLE_ORDER = ["recently_played", "listening_history", "artist_genres", "top_tracks",
                "top_artists", "current_playback", "play_queue", "available_devices",
                "table_refresh_log"]
@@ -120,8 +125,8 @@ class Refresh:
             parts.append(latest.select(
                 "account_id", F.lit(R.BUILT[table]).alias("table_name"),
                 F.date_trunc("millisecond", "polled_at").alias("refreshed_at_utc")))
-        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        self.store.upsert("table_refresh_log", validated(log, "table_refresh_log"),
+        times = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        self.store.upsert("table_refresh_log", validated(times, "table_refresh_log"),
                           ["account_id", "table_name"])
 
     # -- genres ----------------------------------------------------------------------
@@ -238,6 +243,21 @@ def merge_history(spark: SparkSession, folder: str) -> DataFrame:
     return r.store.read("listening_history")
 
 
+def import_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the history from the listeners' exports into a new table and log how
+    many plays were added and how many stored ones were found in the exports."""
+    feeds = Feeds(spark, folder)
+    store = fresh_store(spark, "heard-history")
+    store.register("heard_history", S.HEARD_HISTORY)
+    seen = Observation("import")
+    plays = with_archive(feeds.history, feeds.archive).observe(
+        seen, F.count_if(F.col("imported") == "added").alias("added"),
+        F.count_if(F.col("imported") == "matched").alias("matched"))
+    store.replace("heard_history", plays)
+    log.info("archive import: %(added)d plays added, %(matched)d matched", seen.get)
+    return store.read("heard_history")
+
+
 def refresh_recent_plays(spark: SparkSession, folder: str) -> DataFrame:
     r = Refresh(spark, folder, fresh_store(spark, "recent"), seed_genres=False)
     r.recent_plays()
@@ -301,7 +321,6 @@ def refresh_devices(spark: SparkSession, folder: str) -> DataFrame:
     return r.store.read("available_devices")
 
 
-
 def track_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the track dimension from every feed into a stored dimension."""
     from encore.operators.dimensions import merge_track_dimension

@@ -201,6 +201,12 @@ def ranking_movement(spark: SparkSession, folder: str) -> DataFrame:
     return R.ranking_movement(Feeds(spark, folder).responses(R.TRACKS))
 
 
+def ranking_vs_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete the collected history is: the service's ranking beside own counts."""
+    f = Feeds(spark, folder)
+    return R.ranking_vs_history(f.responses(R.TRACKS), f.history)
+
+
 # --- snapshots ---------------------------------------------------------------------
 
 

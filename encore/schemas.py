@@ -35,6 +35,9 @@ TAG_ENVELOPE = struct(
     ("response_id", L), ("artist", S), ("polled_at", TS), ("landed_at", TS), ("payload", S)
 )
 GENRE_SEED = struct(("artist_id", S), ("artist", S), ("genre", S))
+PLAY_ARCHIVE = struct(
+    ("play_id", L), ("account_id", S), ("played_at", TS), ("track_id", S), ("track_name", S),
+    ("artist_id", S), ("artist", S), ("played_ms", L))
 
 # landed table name -> (envelope schema, subject column)
 LANDED_TABLES: dict[str, tuple[T.StructType, str]] = {
@@ -104,6 +107,8 @@ PLAY_COLUMNS = struct(
 )
 RECENTLY_PLAYED = PLAY_COLUMNS
 LISTENING_HISTORY = PLAY_COLUMNS
+# The history with how long each track was really heard, from the exports.
+HEARD_HISTORY = struct(*[(f.name, f.dataType) for f in PLAY_COLUMNS.fields], ("played_ms", L))
 ARTIST_GENRES = GENRE_SEED
 TOP_TRACKS = struct(
     ("account_id", S), ("time_range", S), ("rank", I), ("track_name", S), ("artist", S),

@@ -2,8 +2,8 @@
 
 Every job computes days, hours and minutes in UTC, so ``utc`` pins the session
 time zone. Jobs that write tables or keep stream checkpoints put them under the
-cluster's shared checkpoint folder (``spark.checkpoint.dir``); a folder of our
-the session's warehouse serves where it names none.
+cluster's shared checkpoint folder (``spark.checkpoint.dir``); a folder in the
+session's warehouse serves where it names none.
 """
 
 from __future__ import annotations

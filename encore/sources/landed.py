@@ -129,3 +129,7 @@ class Landing:
     def known_genres(self) -> DataFrame:
         """The stored artist-to-genre seed."""
         return self._read("known_genres", S.GENRE_SEED)
+
+    def play_archive(self) -> DataFrame:
+        """Plays from the data exports that listeners asked for."""
+        return self._read("play_archive", S.PLAY_ARCHIVE)

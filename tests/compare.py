@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 LANDED = ["play_polls", "playback_polls", "queue_polls", "device_polls", "top_track_pages",
-          "top_artist_pages", "tag_responses", "known_genres"]
+          "top_artist_pages", "tag_responses", "known_genres", "play_archive"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
