@@ -160,37 +160,63 @@ def artist_name_conflicts(*pair_frames: DataFrame) -> DataFrame:
             .where(F.col("n_names") >= 2))
 
 
-def genre_guess(history: DataFrame, genres: DataFrame, targets: DataFrame, top_n: int = 3,
-                salts: int = 16) -> DataFrame:
-    """Guess genres for ``targets`` (artist_id, artist) from the genres of the
-    artists their listeners play.
-
-    Each listener gets a genre profile: plays per genre over artists with known
-    (not 'unknown') genres, as a share of the listener's such plays. A target's
-    score for a genre is the sum, over the target's listeners, of the listener's
-    plays of the target times the listener's share of the genre. The ``top_n``
-    genres by score are returned with ``score`` normalised to sum to 1 per target.
-    Profiles are aggregates per (listener, genre), so no pairs of plays are formed.
-    A listener who plays many target artists and many genres would put all of
-    their (target, genre) terms in one task, so the target side is salted by
-    artist into ``salts`` groups and the (small) profile is repeated per salt.
-    """
+def artist_plays(history: DataFrame) -> DataFrame:
+    """Plays (n) of each artist by each listener."""
+    return (history.where(F.col("artist_id").isNotNull())
+            .groupBy("account_id", "artist_id").agg(F.count(F.lit(1)).alias("n")))
+
+
+def genre_scores(plays: DataFrame, genres: DataFrame, targets: DataFrame) -> DataFrame:
+    """How well each genre suits each of ``targets`` (artist_id), judged by what else
+    their listeners play: (artist_id, genre, score).
+
+    Each listener has a genre profile: plays per genre over artists with known (not
+    'unknown') genres. A genre's score is the sum, over the target's listeners, of
+    their plays of the target times the genre's share in their other such plays. A
+    target's own stored genres are taken out of every profile first, so they never
+    speak for themselves.
+
+    A profile is one row with a map over the genre vocabulary. A listener who plays very
+    many artists thus has many rows on one side of the join only, which Spark splits."""
     known = genres.where(F.col("genre") != UNKNOWN).select("artist_id", "genre").distinct()
-    per_artist = (history.where(F.col("artist_id").isNotNull())
-                  .groupBy("account_id", "artist_id").agg(F.count(F.lit(1)).alias("n")))
-    profile = (per_artist.join(known, "artist_id")
-               .groupBy("account_id", "genre").agg(F.sum("n").alias("g")))
-    profile = profile.withColumn(
-        "w", F.col("g") / F.sum("g").over(Window.partitionBy("account_id")))
-    target_plays = (per_artist.join(targets.select("artist_id").distinct(), "artist_id")
-                    .withColumn("_salt", F.pmod(F.xxhash64("artist_id"), F.lit(salts))))
-    salted_profile = profile.select("account_id", "genre", "w",
-                                    F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-    scores = (target_plays.join(salted_profile, ["account_id", "_salt"])
-              .groupBy("artist_id", "genre").agg(F.sum(F.col("n") * F.col("w")).alias("score")))
-    w = Window.partitionBy("artist_id").orderBy(F.col("score").desc(), F.col("genre"))
-    top = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
-    top = top.withColumn("score", F.col("score") / F.sum("score").over(Window.partitionBy("artist_id")))
+    profile = (plays.join(known, "artist_id").groupBy("account_id", "genre").agg(F.sum("n").alias("plays"))
+               .groupBy("account_id").agg(F.collect_list(F.struct("genre", "plays")).alias("profile"),
+                                          F.sum("plays").alias("total")))
+    own = known.groupBy("artist_id").agg(F.collect_set("genre").alias("own"))
+    rows = (plays.join(targets.select("artist_id").distinct(), "artist_id").join(own, "artist_id", "left")
+            .withColumn("own", F.coalesce("own", F.array().cast("array<string>")))
+            .join(profile, "account_id")
+            .select("artist_id", "n", "own", (F.col("total") - F.col("n") * F.size("own")).alias("others"),
+                    F.inline("profile")))
+    plays_of_others = F.col("plays") - F.when(F.array_contains("own", F.col("genre")), F.col("n")).otherwise(0)
+    return (rows.withColumn("plays", plays_of_others).where("plays > 0")
+            .groupBy("artist_id", "genre").agg(F.sum(F.col("n") * F.col("plays") / F.col("others")).alias("score")))
+
+
+def genre_guess(history: DataFrame, genres: DataFrame, targets: DataFrame, top_n: int = 3) -> DataFrame:
+    """The ``top_n`` best genres for each of ``targets`` (artist_id, artist) by
+    ``genre_scores``. ``score`` is a genre's share in the scores of all genres."""
+    scores = genre_scores(artist_plays(history), genres, targets)
+    of_artist = Window.partitionBy("artist_id")
+    top = (scores.withColumn("score", F.col("score") / F.sum("score").over(of_artist))
+           .withColumn("rank", F.row_number().over(of_artist.orderBy(F.round("score", 9).desc(), "genre")))
+           .where(F.col("rank") <= top_n))
     names = targets.groupBy("artist_id").agg(F.min("artist").alias("artist"))
-    return top.join(names, "artist_id").select(
-        "artist_id", "artist", "genre", F.col("rank").cast("int"), "score")
+    return top.join(names, "artist_id").select("artist_id", "artist", "genre", "rank", "score")
+
+
+def genre_guess_check(history: DataFrame, genres: DataFrame) -> DataFrame:
+    """Guesses for artists whose genres are stored, made as if they were not: the best
+    genre, whether it is one of theirs (hit), and whether always guessing the genre that
+    most artists have would be right (common_hit). Artists who share no listener with
+    another artist of known genres are left out."""
+    known = genres.where(F.col("genre") != UNKNOWN).select("artist_id", "genre").distinct()
+    scores = genre_scores(artist_plays(history), genres, known)
+    guesses = scores.groupBy("artist_id").agg(
+        F.min_by("genre", F.struct(-F.round("score", 9), F.col("genre"))).alias("guess"))
+    common = (known.groupBy("genre").agg(F.count(F.lit(1)).alias("k"))
+              .agg(F.min_by("genre", F.struct(-F.col("k"), F.col("genre"))).alias("common")))
+    stored = known.groupBy("artist_id").agg(F.collect_set("genre").alias("own"))
+    return guesses.join(stored, "artist_id").select(
+        "artist_id", "guess", F.array_contains("own", F.col("guess")).alias("hit"),
+        F.array_contains("own", common.scalar()).alias("common_hit"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from encore.operators import genres as G
 from encore.operators import plays as P
 from encore.operators import rankings as R
+from encore.operators.archive import with_archive
 from encore.session import utc
 from encore.sources.landed import Landing
 
@@ -70,6 +71,11 @@ class Feeds:
     def archive(self) -> DataFrame:
         return self.landing.play_archive()
 
+    @cached_property
+    def heard(self) -> DataFrame:
+        """The history extended by the exports' plays."""
+        return with_archive(self.history, self.archive)
+
     @cached_property
     def universe(self) -> DataFrame:
         return G.artist_universe(self.history, self.top_tracks, self.top_artists)

@@ -187,7 +187,13 @@ def genre_guess(spark: SparkSession, folder: str) -> DataFrame:
     unknown = f.all_genres.where(F.col("genre") == G.UNKNOWN).select("artist_id", "artist")
     still_missing = f.missing.join(f.new_genres.select("artist_id"), "artist_id", "left_anti")
     targets = unknown.unionByName(still_missing)
-    return G.genre_guess(f.history, f.all_genres, targets)
+    return G.genre_guess(f.heard, f.all_genres, targets)
+
+
+def genre_guess_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade the guesses on artists whose genres are stored, hiding those of each."""
+    f = Feeds(spark, folder)
+    return G.genre_guess_check(f.heard, f.known_genres)
 
 
 # --- rankings --------------------------------------------------------------------
