@@ -55,6 +55,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._schemas: dict = {}
+        self._written: dict[str, list[str]] = {}
 
     def register(self, name: str, schema) -> None:
         """Declare the schema of a table that is not one of the built tables."""
@@ -116,6 +117,15 @@ class TableStore:
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         self._writer(name, df).mode("errorifexists").parquet(self._version_path(name, nxt))
+        self._written.setdefault(name, []).append(self._version_path(name, nxt))
+
+    def forget_superseded(self, name: str) -> None:
+        """Remove the versions of ``name`` that this object wrote and has replaced since.
+        Nothing may still read them. Versions of earlier runs stay."""
+        *old, current = self._written.get(name, [None])
+        for path in old:
+            self._fs.delete(self._Path(path), True)
+        self._written[name] = [current] if current else []
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Write ``df`` as the new contents of ``name`` (a new version)."""
