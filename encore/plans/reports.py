@@ -106,16 +106,17 @@ def listening_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct listeners per artist (HyperLogLog++, 1% relative error)."""
+    """Approximate distinct listeners per artist (1% relative error). A sketch
+    stays small for the many artists with few listeners."""
     h = Feeds(spark, folder).history.where(F.col("artist_id").isNotNull())
-    return h.groupBy("artist_id").agg(F.approx_count_distinct("account_id", 0.01).alias("listeners"))
+    return h.groupBy("artist_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("account_id", F.lit(14))).alias("listeners"))
 
 
 def approx_daily_distinct_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct tracks played per UTC day across all listeners."""
     h = Feeds(spark, folder).history.where(F.col("track_id").isNotNull())
     return h.groupBy("played_at_date_utc").agg(
-        F.approx_count_distinct("track_id", 0.01).alias("n_tracks"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("track_id", F.lit(14))).alias("n_tracks"))
 
 
 def approx_referenced_artists(spark: SparkSession, folder: str) -> DataFrame:
