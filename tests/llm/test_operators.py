@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from encore.llm import bytepairs, fingerprints, language, mixing, overlap, pages, quality, toxicity, vectors
+from encore.llm import bytepairs, fingerprints, language, licenses, mixing, overlap, pages, quality, toxicity, vectors
 from encore.session import Stages
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "po") for b in ("r", "st", "n", "l", "ck", "d")]
@@ -127,6 +127,34 @@ def test_page_text():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<nav>x</nav>") == ""
 
 
+def test_licenses_are_found_wherever_they_stand():
+    known = licenses.usual_licenses()
+    texts = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    assert len(texts) > 15
+    for k, (name, text) in enumerate(texts.items()):
+        commented = "\n".join("# " + line.upper() for line in text.splitlines())
+        words = text.split()
+        words[7::40] = ["changed"] * len(words[7::40])
+        around = [prose(300 + k, k) + "\n" + x + "\n" + prose(500, k + 100) for x in (commented, " ".join(words))]
+        whole, changed = known.find(pa.array(around))
+        assert {"license": name, "kind": "text", "share": 1.0} in whole
+        assert any(x["license"] == name and 0.8 <= x["share"] < 1 for x in changed)
+        assert not any(x["license"] == name and x["kind"] == "text" for x in known.find(pa.array([text[:len(text) // 2]]))[0])
+
+
+def test_license_notices(spark):
+    notices = {"Released under the MIT License.": ["MIT"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+               "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+               "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+               "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"], "licensed under GPLv2": ["GPL-2.0"],
+               "The license of the pub is under review, version 3 of the license too.": []}
+    rows = [(i, prose(40 * i, i) + "\n" + text + "\n" + prose(9, i)) for i, text in enumerate(notices)]
+    docs = spark.createDataFrame([*rows, (90, None), (91, "")], "doc_id long, text string")
+    got = {r["doc_id"]: [x["license"] for x in r["licenses"]]
+           for r in licenses.with_licenses(docs, licenses.usual_licenses()).collect()}
+    assert got == dict(enumerate(notices.values())) | {90: [], 91: []}
+
+
 def test_fingerprints():
     band = np.ones(1 << fingerprints.CELL_BITS, bool)
     text = " ".join(f"w{i}" for i in range(200))
