@@ -8,7 +8,7 @@ of an article share in their neighbours' weight, and the lines above a threshold
 form content regions.
 
 A region's lines name the article's container: the article or main element around
-them, or else the deepest element around most of their text. All its lines are the
+them, or else the smallest container around all of them. All its lines are the
 page's text, so that short headings and paragraphs stay. What is no content by its
 element (menus, forms, scripts) or by a word of its class, id or role (advert,
 sidebar, comment) is left out throughout.
@@ -35,6 +35,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements within a line of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q
     rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+# Elements that an article without an element of its own may stand in.
+CONTAINERS = frozenset("body div section td".split())
 # Words of a class, id or role that mark what is no content.
 MARKS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|
     cookies?|disclaimer|footer|header|login|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|
@@ -163,7 +165,8 @@ def main_text(html: str | None) -> str:
     if outer:
         best = max(outer, key=lambda e: weight[e])
     else:
-        best = max((e for e, w in weight.items() if 2 * w > total), default=None)
+        # Elements are numbered in order, so of those around everything the last is the smallest.
+        best = max((e for e, w in weight.items() if w == total and page.names[e] in CONTAINERS), default=None)
     return "\n".join(x.text for x in page.lines if best is None or best in x.inside)
 
 

@@ -127,6 +127,13 @@ def test_page_text():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<nav>x</nav>") == ""
 
 
+def test_page_text_without_an_article_element_is_whole():
+    long, short = prose(60, 1), prose(40, 2)
+    for page in (f"<h1>Title</h1><p>{long}</p><p>{short}</p>", f"<h1>Title</h1><div><p>{long}</div><div><p>{short}</div>",
+                 f"<table><tr><td><h1>Title</h1><p>{long}<p>{short}</td></tr></table>"):
+        assert pages.main_text(f"<html><body>{page}</body></html>") == pages.main_text(page) == f"Title\n{long}\n{short}"
+
+
 def test_licenses_are_found_wherever_they_stand():
     known = licenses.usual_licenses()
     texts = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
