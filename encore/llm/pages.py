@@ -11,7 +11,9 @@ A region's lines name the article's container: the article or main element aroun
 them, or else the smallest container around all of them. All its lines are the
 page's text, so that short headings and paragraphs stay. What is no content by its
 element (menus, forms, scripts) or by a word of its class, id or role (advert,
-sidebar, comment) is left out throughout.
+sidebar, comment) is left out throughout. Such a word may also describe the layout
+around an article ("has-sidebar"), so it hides no element that holds the page's article
+or main element or most of its unlinked text.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements within a line of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q
     rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+ARTICLES = frozenset(("article", "main"))
 # Elements that an article without an element of its own may stand in.
 CONTAINERS = frozenset("body div section td".split())
 # Words of a class, id or role that mark what is no content.
@@ -57,16 +60,39 @@ class Line:
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page from the parser's events."""
+    """Collects the lines of a page from the parser's events. Elements are hidden by
+    their marks unless their number, in order of start tags, is in ``shown``."""
 
-    def __init__(self):
+    def __init__(self, shown: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool]] = []
+        # Name, whether its kind hides it, and its number if its marks do.
+        self.open: list[tuple[str, bool, int]] = []
         self.path: tuple[int, ...] = ()
         self.names: list[str] = []
-        self.hidden = self.links = 0
+        self.hidden = self.links = self.articles = self.started = 0
         self.line = Line(())
+        self.shown = shown
+        self.marked: list[int] = []
+        self.around_article: set[int] = set()
+        self.around_marked_article: set[int] = set()
+        self.in_article: set[int] = set()
+        self.article_shown = self.article_in_main = False
+        self.unlinked = 0
+        self.unlinked_in: dict[int, int] = {}
+
+    def wrongly_hidden(self) -> frozenset[int]:
+        """Elements that their marks hid although they hold the page's article. Beside an
+        article that is shown, even long comments are not taken for it."""
+        around = self.around_article
+        if not around and not self.article_shown:
+            around = self.around_marked_article
+        most = {e for e, n in self.unlinked_in.items() if 2 * n > self.unlinked}
+        if self.article_shown:
+            most &= self.in_article
+        if self.article_in_main:
+            most -= self.in_article
+        return frozenset(around | most)
 
     def end_line(self) -> None:
         self.line.text = SPACE.sub(" ", "".join(self.line.parts)).strip()
@@ -75,9 +101,12 @@ class PageLines(HTMLParser):
         self.line = Line(self.path)
 
     def close_top(self) -> None:
-        name, hides = self.open.pop()
+        name, hides, mark = self.open.pop()
         self.hidden -= hides
+        if mark:
+            self.marked.pop()
         self.links -= name == "a"
+        self.articles -= name in ARTICLES
         if name not in INLINE:
             self.path = self.path[:-1]
 
@@ -85,12 +114,12 @@ class PageLines(HTMLParser):
         if tag == "br":
             self.line.parts.append(" ")
         if tag == "body":
-            while self.hidden and self.open:
+            while (self.hidden or self.marked) and self.open:
                 self.close_top()
         if tag not in INLINE:
             self.end_line()
             # A paragraph ends where the next block begins, a list item with the next item.
-            names = [name for name, _ in self.open]
+            names = [name for name, _, _ in self.open]
             for inner in ("p", tag if tag in ("li", "dt", "dd", "tr", "td", "th", "option") else "p"):
                 limit = max((i for i, x in enumerate(names) if x in ("ul", "ol", "dl", "table", "article", "div", "section")
                              and x != inner), default=-1)
@@ -99,15 +128,28 @@ class PageLines(HTMLParser):
                         self.close_top()
                     names = names[:len(self.open)]
         self.line.tags += 1
+        self.started += 1
         if tag in VOID:
             return
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        shown = tag in ("html", "body", "article", "main")
-        hides = not shown and (tag in NO_CONTENT or bool(marks and MARKS.search(marks))
-                               or any(k == "hidden" for k, _ in attrs))
-        self.open.append((tag, hides))
+        marked = bool(marks and MARKS.search(marks))
+        shown = tag in ("html", "body") or tag in ARTICLES
+        hides = not shown and (tag in NO_CONTENT or any(k == "hidden" for k, _ in attrs))
+        if tag in ARTICLES and not self.hidden:
+            if self.articles:
+                self.article_in_main |= not self.marked
+            else:
+                self.article_shown |= not self.marked
+                (self.around_marked_article if marked and tag != "main" else self.around_article).update(self.marked)
+        mark = self.started if marked and not (shown or hides or self.started in self.shown) else 0
+        if mark:
+            self.marked.append(mark)
+            if self.articles:
+                self.in_article.add(mark)
+        self.open.append((tag, hides, mark))
         self.hidden += hides
         self.links += tag == "a"
+        self.articles += tag in ARTICLES
         if tag not in INLINE:
             self.names.append(tag)
             self.path += (len(self.names) - 1,)
@@ -117,7 +159,7 @@ class PageLines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.line.tags += 1
-        if any(name == tag for name, _ in self.open):
+        if any(name == tag for name, _, _ in self.open):
             while self.open[-1][0] != tag:
                 self.close_top()
             self.close_top()
@@ -125,11 +167,26 @@ class PageLines(HTMLParser):
                 self.line.inside = self.path
 
     def handle_data(self, data):
-        if not self.hidden:
+        if self.hidden:
+            return
+        if not self.links:
+            length = len(data.strip())
+            self.unlinked += length
+            for element in self.marked:
+                self.unlinked_in[element] = self.unlinked_in.get(element, 0) + length
+        if not self.marked:
             self.line.parts.append(data)
             self.line.linked += len(data) if self.links else 0
 
 
+def read_page(html: str, shown: frozenset[int] = frozenset()) -> PageLines:
+    page = PageLines(shown)
+    page.feed(html)
+    page.close()
+    page.end_line()
+    return page
+
+
 def content_lines(lines: list[Line]) -> np.ndarray:
     """Which lines stand in a content region: smoothed ratios of unlinked text to
     tags above a share of their standard deviation."""
@@ -146,10 +203,9 @@ def main_text(html: str | None) -> str:
     Unclosed and misplaced tags are read as browsers do, broadly."""
     if not html:
         return ""
-    page = PageLines()
-    page.feed(html)
-    page.close()
-    page.end_line()
+    page = read_page(html)
+    if shown := page.wrongly_hidden():
+        page = read_page(html, shown)
     if not page.lines:
         return ""
     weight: dict[int, int] = {}
@@ -159,7 +215,7 @@ def main_text(html: str | None) -> str:
             total += len(line.text)
             for element in line.inside:
                 weight[element] = weight.get(element, 0) + len(line.text)
-    named = [e for e in weight if page.names[e] in ("article", "main")]
+    named = [e for e in weight if page.names[e] in ARTICLES]
     outer = [e for e in named if not any(e in x.inside and set(named) & set(x.inside[:x.inside.index(e)])
                                          for x in page.lines)]
     if outer:

@@ -134,6 +134,19 @@ def test_page_text_without_an_article_element_is_whole():
         assert pages.main_text(f"<html><body>{page}</body></html>") == pages.main_text(page) == f"Title\n{long}\n{short}"
 
 
+def test_page_text_within_a_marked_layout():
+    text, other = prose(60, 1), prose(90, 2)
+    menu = "<div class='sidebar'><p>Aside</div>"
+    for page in (f"<div class='layout has-sidebar'>{menu}<main><p>{text}</main></div>",
+                 f"<div class='content with-comments'><article><p>{text}</article><div class=comments><p>Nice</div></div>",
+                 f"<div class='content with-comments'><p>{text}</p>{menu}</div>",
+                 f"<div class='layout sidebar-left'><article class='post has-comments'><p>{text}</article></div><p><a>{other}</a>",
+                 f"<main><div class='with-sidebar'>{menu}<p>{text}</div></main>",
+                 f"<main><article><p>{text}</article><div id=comments><article class=comment>{other}</article></div></main>",
+                 f"<article><p>{text}</article><div id=comments><article class=comment>{other}</article></div>"):
+        assert pages.main_text(f"<body>{page}</body>") == text
+
+
 def test_licenses_are_found_wherever_they_stand():
     known = licenses.usual_licenses()
     texts = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
