@@ -28,10 +28,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = overlap.near_copies(docs, Stages(spark))
-    extra = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near copies. Rows that
+    share an id or have none are told apart, so a row that was loaded twice stays once
+    and different texts under one id both stay."""
+    stages = Stages(spark)
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        extra = overlap.near_copies(docs, stages).where("doc_id <> component_id").select("doc_id")
+        return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    # Written once, as the numbers of rows may differ when they are computed again.
+    rows = stages.materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = overlap.near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), stages)
+    # Texts without words are in no group; of those, rows with one id are copies.
+    alone = F.col("doc_id").isNotNull() & (F.col("n_shingles") == 0)
+    kept = (rows.select("_row", "doc_id").join(groups.withColumnRenamed("doc_id", "_row"), "_row")
+            .groupBy(F.when(~alone, F.col("component_id")).alias("group"), F.when(alone, F.col("doc_id")).alias("id"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+            .select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from encore.llm import bytepairs, fingerprints, language, licenses, mixing, overlap, pages, quality, toxicity, vectors
 from encore.session import Stages
 
@@ -51,6 +52,16 @@ def test_shingle_groups_equal_brute_force(spark):
     assert got == brute_groups(texts)
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (prose(50, i) for i in range(4))
+    rows = [(5, a), (5, a), (3, a + " end"), (7, b), (7, c), (None, d), (None, d), (None, b), (8, ""), (8, ""), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a + " end"), (7, b), (7, c), (None, d), (8, ""), (9, None)], key=str)
+    once = spark.createDataFrame([(5, a), (3, a + " end"), (7, b)], docs.schema)
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, once, "").collect()} == {3, 7}
+
+
 def test_bit_maps_never_differ_in_more_places_than_the_sets():
     draw = np.random.default_rng(1)
     pool = draw.integers(0, 1 << 63, 90000, dtype=np.uint64)
