@@ -8,8 +8,9 @@ edited term, and the others stay. Subsets come in six sizes, each a quarter of t
 one before, so that long and short documents alike have subsets that hold only a
 few of their terms.
 
-Document frequencies are counted over all documents in a table of fixed size by
-term hash. Rare terms share a cell, which adds the same small share to all of them.
+Document frequencies are counted over all documents for each term by its 64-bit hash.
+The terms within the band are joined back to ranges of documents, so no task holds
+more of the lexicon than its own documents use.
 """
 
 from __future__ import annotations
@@ -19,17 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.common import table
 from encore.llm.textarrays import BASE, mix, slices, word_hashes
 
-CELL_BITS = 16
-# Shares of all documents that a term may occur in: the band of document frequency.
-LEAST_SHARE, LARGEST_SHARE = 1e-6, 0.05
+# The band of document frequency: the least number and the largest share of documents.
+LEAST_DOCUMENTS, LARGEST_SHARE = 2, 0.05
 SEEDS, SIZES = 16, 6
-ROWS_PER_RANGE = 10_000
+ROWS_PER_RANGE, BYTES_PER_RANGE = 10_000, 64 << 20
+TERMS_HELD = 4_000_000
 
 
 def distinct_terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -42,31 +44,49 @@ def distinct_terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
         yield part.first, len(part), rows, np.concatenate(found)
 
 
-def term_band(docs: DataFrame, text: str = "text", least: float = LEAST_SHARE,
-              largest: float = LARGEST_SHARE) -> np.ndarray:
-    """Which cells of the table of terms are within the band, from all documents."""
+def terms_of(*columns: pa.Array) -> np.ndarray:
+    """The distinct term hashes of all texts of the columns, sorted."""
+    found = [np.unique(terms) for column in columns for _, _, _, terms in distinct_terms(column)]
+    return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
+
+
+def term_band(docs: DataFrame, text: str = "text", least: int = LEAST_DOCUMENTS,
+              largest: float = LARGEST_SHARE) -> DataFrame:
+    """The terms within the band (term, a hash), from all documents."""
     def count(batches):
-        cells, documents = np.zeros(1 << CELL_BITS, np.int64), 0
+        def counted():
+            terms, first = np.unique(np.sort(np.concatenate(held)), return_index=True)
+            n = np.diff(np.append(first, sum(map(len, held))))
+            return pa.record_batch([pa.array(terms.view(np.int64)), pa.array(n)], names=["term", "n"])
+        held: list[np.ndarray] = []
         for batch in batches:
-            for _, n, _, terms in distinct_terms(batch.column(0)):
-                cells += np.bincount((terms >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells))
-                documents += n
-        yield pa.record_batch([pa.array(np.append(np.arange(len(cells)), -1)),
-                               pa.array(np.append(cells, documents))], names=["cell", "n"])
-    totals = (docs.select(text).mapInArrow(count, "cell long, n long")
-              .groupBy("cell").agg(F.sum("n").alias("n")).toPandas().set_index("cell")["n"])
-    documents = max(int(totals.get(-1, 0)), 1)
-    share = totals.reindex(range(1 << CELL_BITS), fill_value=0).to_numpy() / documents
-    return (share >= least) & (share <= largest)
+            for _, _, _, terms in distinct_terms(batch.column(0)):
+                held.append(terms)
+                if sum(map(len, held)) > TERMS_HELD:
+                    yield counted()
+                    held = []
+        if held:
+            yield counted()
+    most = largest * docs.count()
+    return (docs.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+            .where((F.col("n") >= least) & (F.col("n") <= most)).select("term"))
+
+
+def as_band(terms: pa.Table) -> np.ndarray:
+    """Rows of terms as ``fingerprints`` takes them."""
+    return np.sort(terms.column("term").to_numpy().astype(np.int64).view(np.uint64))
 
 
 def fingerprints(texts: pa.Array, band: np.ndarray) -> np.ndarray:
     """A row of 16-bit hashes for each text, one for every subset of the lexicon; 0
-    where the text has no term of the subset. A text without a term in the band
-    uses all its terms; one without words has zeros only."""
+    where the text has no term of the subset. ``band`` holds the hashes of the terms
+    within the band, sorted; those that no text has may be missing. A text without a
+    term in the band uses all its terms; one without words has zeros only."""
     out = np.zeros((len(texts), SEEDS, SIZES), np.uint16)
     for start, n, rows, terms in distinct_terms(texts):
-        good = band[(terms >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+        good = np.zeros(len(terms), bool)
+        if len(band):
+            good = band[np.minimum(np.searchsorted(band, terms), len(band) - 1)] == terms
         good |= (np.bincount(rows[good], minlength=n) == 0)[rows]
         rows, terms = rows[good], terms[good]
         first = np.searchsorted(rows, np.arange(n + 1))
@@ -100,27 +120,41 @@ def as_text(prints: np.ndarray) -> pa.Array:
     return pa.array([x.tobytes().hex() for x in prints])
 
 
-def with_fingerprint(docs: DataFrame, band: np.ndarray, text: str = "text",
+def ranges_for(docs: DataFrame, text: str = "text", rows_per_range: int = ROWS_PER_RANGE) -> int:
+    """In how many ranges to part documents, so that a task can hold one."""
+    n, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(text))).first()
+    return max(1, n // rows_per_range, (size or 0) // BYTES_PER_RANGE)
+
+
+def with_fingerprint(docs: DataFrame, band: DataFrame, text: str = "text",
                      fingerprint: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of each whole text as hexadecimal digits (in
     place of a column of that name). Null counts as empty; equal texts have equal
     fingerprints."""
-    @F.arrow_udf("string")
-    def printed(texts: pa.Array) -> pa.Array:
-        return as_text(fingerprints(texts, band))
-    return docs.withColumn(fingerprint, printed(F.col(text)))
+    ranged = docs.drop(fingerprint).withColumn("_range", F.pmod(F.xxhash64(*docs.drop(fingerprint).columns),
+                                                                F.lit(ranges_for(docs, text))))
+
+    def wanted(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        terms = terms_of(rows.column(text))
+        return pa.table({"range": pa.array(np.full(len(terms), key[0].as_py(), np.int64)), "term": terms.view(np.int64)})
+
+    def printed(rows: pa.Table, terms: pa.Table) -> pa.Table:
+        prints = as_text(fingerprints(rows.column(text), as_band(terms)))
+        return rows.drop_columns("_range").append_column(fingerprint, prints.cast(pa.string()))
+    known = ranged.groupBy("_range").applyInArrow(wanted, "range long, term long").join(band, "term")
+    schema = ranged.drop("_range").withColumn(fingerprint, F.lit("")).schema
+    return ranged.groupBy("_range").cogroup(known.groupBy("range")).applyInArrow(printed, schema)
 
 
 def beside_next(docs: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """The rows (doc_id, text) by falling doc_id within ranges of ids, so that the
-    next document lies beside each one: columns range, extra, doc_id, text.
+    """The rows (doc_id, text) in ranges of ids, so that the next document by falling
+    doc_id is in the range of each one: columns range, extra, doc_id, text.
 
     The first row of every range is also the last one of the range before it
     (``extra`` true), and the very first row closes the last range. Texts are
     shuffled once. Only one id for each range comes to the driver."""
     docs = docs.select("doc_id", "text")
-    n = docs.count()
-    parts = max(1, n // rows_per_range)
+    parts = ranges_for(docs, rows_per_range=rows_per_range)
     cuts = [] if parts == 1 else docs.agg(F.percentile_approx(
         "doc_id", F.array(*[F.lit(i / parts) for i in range(1, parts)]), 20 * parts)).first()[0]
     cuts = np.unique(np.array(cuts or [], dtype=np.int64))
@@ -148,47 +182,52 @@ def beside_next(docs: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFr
                                     .otherwise(F.array(F.struct("range", F.lit(False).alias("extra")),
                                                        F.struct(F.col("_also").alias("range"), F.lit(True).alias("extra"))))
                                     ).alias("_to"))
-    return (both.select("_to.range", "_to.extra", "doc_id", "text").repartition("range")
-            .sortWithinPartitions("range", "extra", F.desc_nulls_last("doc_id")))
+    return (both.select("_to.range", "_to.extra", "doc_id", "text").repartition("range"))
 
 
 RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
           "edited_fingerprint string, near_edited double, near_next double")
 
 
-def compare_with_edits(docs: DataFrame, band: np.ndarray) -> DataFrame:
+def edited_texts(rows: pa.Table) -> tuple[pa.Table, np.ndarray, list[str]]:
+    """The rows of a range in order, which of them are its own and have a next
+    document, and the edited texts of these."""
+    rows = rows.take(pc.sort_indices(rows, [("extra", "ascending"), ("doc_id", "descending")], null_placement="at_end"))
+    texts = [x or "" for x in rows.column("text").to_pylist()]
+    own = np.flatnonzero(~rows.column("extra").to_numpy()[:-1])
+    edited = []
+    for i in own:
+        half = len(texts[i]) // 2
+        edited.append(texts[i][:len(texts[i]) - half] + texts[i + 1][:half])
+    return rows, own, edited
+
+
+def compare_with_edits(docs: DataFrame, band: DataFrame) -> DataFrame:
     """Fingerprints of each document (doc_id, text) and of its edited text, whose
     second half is the beginning of the next document by falling id (after the last
     one comes the first), and how alike they and the next document's are.
 
-    An empty table gives no row; of rows with one id, the order is arbitrary."""
-    def run(batches):
-        held = None
-        for batch in batches:
-            if held is not None:
-                batch = pa.concat_batches([held, batch])
-            if batch.num_rows < 2:
-                held = batch
-                continue
-            held = batch.slice(batch.num_rows - 1)
-            ranges, extra = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            texts = [x or "" for x in batch.column(3).to_pylist()]
-            own = np.flatnonzero(~extra[:-1] & (ranges[:-1] == ranges[1:]))
-            prints = fingerprints(batch.column(3), band)
-            for some in np.array_split(own, max(1, len(own) // 2000)):
-                edited = []
-                for i in some:
-                    half = len(texts[i]) // 2
-                    edited.append(texts[i][:len(texts[i]) - half] + texts[i + 1][:half])
-                changed = fingerprints(pa.array(edited, pa.string()), band)
-                yield pa.record_batch([
-                    batch.column(2).take(pa.array(some)).cast(pa.int64()), pa.array([len(texts[i]) for i in some], pa.int64()),
-                    pa.array([hashlib.sha256(x.encode()).hexdigest() for x in edited], pa.string()),
-                    as_text(prints[some]).cast(pa.string()), as_text(changed).cast(pa.string()),
-                    pa.array(likeness(prints[some], changed), pa.float64()),
-                    pa.array(likeness(prints[some], prints[some + 1]), pa.float64())],
-                    names=[c.split()[0] for c in RESULT.split(", ")])
-    return beside_next(docs).mapInArrow(run, RESULT)
+    An empty table gives no row; of rows with one id, the order is that of the ranges."""
+    def wanted(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows, _, edited = edited_texts(rows)
+        terms = terms_of(rows.column("text"), pa.array(edited, pa.large_string()))
+        return pa.table({"range": pa.array(np.full(len(terms), key[0].as_py(), np.int64)), "term": terms.view(np.int64)})
+
+    def compared(rows: pa.Table, terms: pa.Table) -> pa.Table:
+        rows, own, edited = edited_texts(rows)
+        known = as_band(terms)
+        prints = fingerprints(rows.column("text"), known)
+        changed = fingerprints(pa.array(edited, pa.large_string()), known)
+        some = rows.take(pa.array(own))
+        return pa.table([
+            some.column("doc_id").cast(pa.int64()), pc.utf8_length(some.column("text").fill_null("")).cast(pa.int64()),
+            pa.array([hashlib.sha256(x.encode()).hexdigest() for x in edited], pa.string()),
+            as_text(prints[own]).cast(pa.string()), as_text(changed).cast(pa.string()),
+            pa.array(likeness(prints[own], changed), pa.float64()),
+            pa.array(likeness(prints[own], prints[own + 1]), pa.float64())], names=[c.split()[0] for c in RESULT.split(", ")])
+    ranged = beside_next(docs)
+    known = ranged.groupBy("range").applyInArrow(wanted, "range long, term long").join(band, "term").select("range", "term")
+    return ranged.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(compared, RESULT)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

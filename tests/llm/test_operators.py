@@ -187,14 +187,26 @@ def test_license_notices(spark):
 
 
 def test_fingerprints():
-    band = np.ones(1 << fingerprints.CELL_BITS, bool)
     text = " ".join(f"w{i}" for i in range(200))
-    prints = fingerprints.fingerprints(pa.array([text, text, text + " more", "other words here", None, ""]), band)
+    texts = pa.array([text, text, text + " more", "other words here", None, ""])
+    prints = fingerprints.fingerprints(texts, fingerprints.terms_of(texts))
     alike = fingerprints.likeness(prints[:1].repeat(6, axis=0), prints)
     assert alike[0] == alike[1] == 1 and alike[2] > 0.8 and alike[3] < 0.1 and alike[4] == 0
     assert fingerprints.likeness(prints[4:5], prints[5:6])[0] == 1
 
 
+def test_words_of_one_document_do_not_change_fingerprints(spark):
+    texts = [f"common w{i // 2} v{i // 2} u{i // 2}" for i in range(80)]
+    texts[0] += " mistyped"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    band = fingerprints.term_band(docs)
+    assert band.count() == 120
+    got = {r["doc_id"]: r["fingerprint"] for r in fingerprints.with_fingerprint(docs, band).collect()}
+    assert len(got) == 80 and got[0] == got[1] != got[2] == got[3]
+    both = {r["doc_id"]: r["fingerprint"] for r in fingerprints.compare_with_edits(docs, band).collect()}
+    assert both == got
+
+
 def test_edits_take_the_next_document(spark):
     docs = spark.createDataFrame([(1, "abcd"), (5, "EFGHIJ"), (9, "xy"), (7, None)], "doc_id long, text string")
     band = fingerprints.term_band(docs)
