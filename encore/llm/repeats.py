@@ -36,9 +36,9 @@ MIN_BYTES = 400
 ANCHOR = 64
 PLACE_BITS = 28
 TRIGGER, PHRASE_MASK = 8, np.uint64(63)
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 # Anchors with more different pieces are cut into single strings, which need no comparing.
-MOST_PIECES = 4000
+MOST_PIECES = 2000
 SPANS = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()))
 
 
