@@ -109,10 +109,13 @@ def latest_poll_items(responses: DataFrame) -> DataFrame:
     """
     usable = responses.where(is_usable("play_polls"))
     latest = (usable.groupBy("account_id")
-              .agg(F.max_by(F.struct("polled_at", "response_id", "doc"), "polled_at").alias("r")))
-    items = latest.select("account_id", F.col("r.polled_at").alias("polled_at"),
-                          F.col("r.response_id").alias("response_id"),
-                          F.posexplode("r.doc.items").alias("position", "item"))
+              .agg(F.max_by(F.struct("polled_at", "response_id", "doc"), F.struct("polled_at", -F.col("response_id"))).alias("r")))
+    return poll_items(latest.select("account_id", "r.*"))
+
+
+def poll_items(latest: DataFrame) -> DataFrame:
+    """Items of one parsed response for each listener, as ``latest_poll_items`` gives them."""
+    items = latest.select("account_id", "polled_at", "response_id", F.posexplode("doc.items").alias("position", "item"))
     flat = items.select("response_id", "polled_at", F.col("position").cast("int").alias("position"),
                         *flatten_play(F.col("item"), F.col("account_id")))
     w = Window.partitionBy(*HISTORY_KEY).orderBy("position")

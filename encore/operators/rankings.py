@@ -35,6 +35,13 @@ def usable_pages(responses: DataFrame, table: str) -> DataFrame:
         & F.col("page_offset").isin(OFFSETS[table]))
 
 
+def page_ids(responses: DataFrame, table: str) -> DataFrame:
+    """Which response to take for every usable page, without its content: one row for each
+    page of a refresh. Repeated pages are identical, so the lowest landing id is taken."""
+    return (usable_pages(responses, table).groupBy(*REFRESH, "time_range", "page_offset")
+            .agg(F.min("response_id").alias("response_id"), F.min("kind").alias("kind")))
+
+
 def complete_refreshes(responses: DataFrame, table: str) -> DataFrame:
     """(account_id, polled_at) of every complete refresh: all pages present
     with a usable response. Only envelope columns take part in the shuffle."""
@@ -92,13 +99,6 @@ def flatten_top_artists(items: DataFrame) -> DataFrame:
 FLATTEN = {TRACKS: flatten_top_tracks, ARTISTS: flatten_top_artists}
 
 
-def current_ranking(responses: DataFrame, table: str) -> DataFrame:
-    """Each account's ranking from its latest complete refresh, with that
-    refresh's ``polled_at`` (dropped before storing)."""
-    latest = latest_complete_refresh(responses, table)
-    return FLATTEN[table](ranked_items(refresh_pages(responses, table, latest), table))
-
-
 def all_rankings(responses: DataFrame, table: str) -> DataFrame:
     """Every complete refresh flattened, to follow rankings over time."""
     refreshes = complete_refreshes(responses, table)

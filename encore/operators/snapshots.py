@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from encore import schemas as S
 from encore.functions.scalar import observation_time, progress_percent
 from encore.operators.plays import track_columns
 from encore.sources.landed import is_usable
@@ -22,6 +24,8 @@ from encore.sources.landed import is_usable
 REPLACE, CLEAR, KEEP = "replace", "clear", "keep"
 FEEDS = {"playback": "playback_polls", "queue": "queue_polls", "devices": "device_polls"}
 DEVICE_NAME_MAX = 100
+# The part of a device poll that decides whether its list may replace the stored one.
+DEVICE_NAMES = S.struct(("devices", T.ArrayType(S.struct(("name", S.S)))))
 
 
 def latest_poll(responses: DataFrame, table: str) -> DataFrame:

@@ -4,21 +4,36 @@ Landed tables are input, so cleaned copies of them are written to a new folder a
 originals stay; whoever owns them puts the copies in their place. Built tables are
 cleaned where they are stored. A refresh over the copies gives the cleaned built
 tables, so nobody erased comes back.
+
+A store may still hold superseded files of earlier runs, and these may name the listener
+too. Only their owner can remove them, so a cleaned copy of the store is written for them
+to put in its place.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas as S
+from encore.operators import rankings as R
 from encore.plans.refresh import TABLE_ORDER, Refresh, fresh_store
 from encore.session import work_folder
 from encore.sources.landed import Landing
 from encore.sources.tables import TableStore
+from encore.streaming import streams
 
 LANDED = [name for name, (schema, *_) in S.LANDED_TABLES.items() if "account_id" in schema.names]
 BUILT = [name for name in TABLE_ORDER if "account_id" in S.BUILT_TABLES[name].names]
+# What refreshes and streams remember beside the built tables.
+REMEMBERED = {"applied_polls": streams.APPLIED, "daily_listening": streams.DAILY_SCHEMA, "heard_history": S.HEARD_HISTORY,
+              "missing_artists": streams.MISSING, "answered_names": streams.ANSWERED,
+              **{f"pending_{table}": S.PAGE_ENVELOPE for table in (R.TRACKS, R.ARTISTS)}}
+
+
+log = logging.getLogger(__name__)
 
 
 class NotErased(RuntimeError):
@@ -28,26 +43,38 @@ class NotErased(RuntimeError):
 def erase(accounts: DataFrame, landing: Landing, store: TableStore, copies: str) -> list[tuple[str, int, int]]:
     """Remove the rows of ``accounts`` (account_id, compared exactly) from the tables of
     ``store``, and write copies of the landed tables without them to the folder
-    ``copies``. Rows without an account_id stay. Returns for each table its name, the
-    number of rows removed and the number left."""
+    ``copies``. Rows without an account_id stay. If superseded files of earlier runs lie in
+    the store, ``copies/store`` is a store without them, to be put in its place.
+
+    Returns for each landed and built table its name, the number of rows removed and the
+    number left."""
     spark, report = store.spark, []
+    for name, schema in REMEMBERED.items():
+        store.register(name, schema)
     for name in [*LANDED, "play_archive"]:
         rows = landing.play_archive() if name == "play_archive" else landing.envelope(name)
         path = f"{copies}/{name}.parquet"
         rows.join(accounts, "account_id", "left_anti").select(*rows.columns).write.parquet(path)
         report.append((name, rows, spark.read.schema(rows.schema).parquet(path)))
     out = [counted(accounts, *tables) for tables in report]
-    for name in BUILT:
+    for name in dict.fromkeys([*BUILT, *store.names()]):
+        if "account_id" not in store.schema(name).names:
+            continue
         removed = store.read(name).join(accounts, "account_id", "left_semi").count()
-        store.replace_accounts(name, store.read(name).limit(0), accounts)
+        store.replace_accounts(name, spark.createDataFrame([], store.schema(name)), accounts)
         store.forget_superseded(name)
-        out.append((name, removed, counted(accounts, name, store.read(name), store.read(name))[2]))
+        left = counted(accounts, name, store.read(name), store.read(name))[2]
+        if name in BUILT:
+            out.append((name, removed, left))
     # Responses set aside as unusable name their listener too.
     store.ensure("quarantine")
     bad = store.read("quarantine")
     erased = (bad.subject == accounts.account_id) & (bad.table_name != "tag_responses")
     store.replace("quarantine", bad.join(accounts, erased, "left_anti"))
     store.forget_superseded("quarantine")
+    if any(map(store.holds_superseded, store.names())):
+        store.copy(f"{copies}/store")
+        log.warning("%s holds files of earlier runs; put %s/store in its place", store.root, copies)
     return out
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from encore.operators import genres as G
 from encore.operators import plays as P
 from encore.operators import rankings as R
+from encore.operators import snapshots as SN
 from encore.operators.archive import with_archive
 from encore.session import utc
-from encore.sources.landed import Landing
+from encore.sources.landed import Landing, latest_response
 
 
 class Feeds:
@@ -44,6 +45,23 @@ class Feeds:
         """Landed rows with only their kind and error status (a light parse)."""
         return self.landing.classified(table)
 
+    def latest(self, table: str) -> DataFrame:
+        """Each listener's latest usable response, the only ones that are parsed in full."""
+        return self.landing.chosen(table, latest_response(self.classified(table), table))
+
+    def latest_devices(self) -> DataFrame:
+        """Each listener's latest device poll whose list may replace the stored one. Names
+        alone decide that, so only they are read from the other polls."""
+        polls = self.landing.classified("device_polls", SN.DEVICE_NAMES)
+        return self.landing.chosen("device_polls", SN.latest_valid_devices(polls))
+
+    def ranking(self, table: str, pages: DataFrame | None = None) -> DataFrame:
+        """The ranking rows of each listener's latest complete refresh. ``pages`` are the
+        ranking's pages as ``rankings.page_ids`` lists them, if they are known."""
+        pages = R.page_ids(self.classified(table), table) if pages is None else pages
+        wanted = pages.join(R.latest_complete_refresh(pages, table), R.REFRESH, "left_semi")
+        return R.FLATTEN[table](R.ranked_items(self.landing.chosen(table, wanted), table)).drop("polled_at")
+
     @cached_property
     def items(self) -> DataFrame:
         """Every item of every usable recently-played response."""
@@ -57,11 +75,11 @@ class Feeds:
     @cached_property
     def top_tracks(self) -> DataFrame:
         """Current top-track ranking of every account with a complete refresh."""
-        return R.current_ranking(self.responses(R.TRACKS), R.TRACKS).drop("polled_at")
+        return self.ranking(R.TRACKS)
 
     @cached_property
     def top_artists(self) -> DataFrame:
-        return R.current_ranking(self.responses(R.ARTISTS), R.ARTISTS).drop("polled_at")
+        return self.ranking(R.ARTISTS)
 
     @cached_property
     def known_genres(self) -> DataFrame:

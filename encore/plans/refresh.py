@@ -33,7 +33,7 @@ from encore.operators.archive import with_archive
 from encore.plans.feeds import Feeds
 from encore.session import Stages, work_folder
 from encore.session import materialize as materialize_once
-from encore.sources.tables import TableStore, validated
+from encore.sources.tables import DAY, TableStore, validated
 
 log = logging.getLogger(__name__)
 
@@ -70,10 +70,8 @@ class Refresh:
         """Replace the recently-played rows of every listener with a usable poll,
         reporting the malformed and error responses in the quarantine."""
         self.quarantine(["play_polls"])
-        responses = self.feeds.responses("play_polls")
-        rows = self.stages.materialize(P.latest_poll_items(responses).select(*P.PLAY_COLUMNS))
-        polled = responses.where(F.col("kind").isin("empty", "ok")).select("account_id").distinct()
-        self.store.replace_accounts("recently_played", validated(rows, "recently_played"), polled)
+        latest = self.stages.materialize(self.feeds.latest("play_polls"))
+        self.store.replace_accounts("recently_played", P.poll_items(latest).select(*P.PLAY_COLUMNS), latest)
 
     def merge_history(self, items: DataFrame | None = None) -> DataFrame:
         """Insert the first-landed copy of every play whose key is not stored.
@@ -101,17 +99,12 @@ class Refresh:
     # -- rankings ------------------------------------------------------------------
 
     def ranking(self, table: str) -> None:
-        """Replace the ranking of every listener with a complete refresh. All its
-        rows are kept; the key-violation report lists missing ids and long names."""
-        responses = self.feeds.responses(table)
-        # Materialise the (small) refresh list and the ranking rows once: the
-        # key check, the account selection and the write all read them.
-        latest = self.stages.materialize(R.latest_complete_refresh(responses, table))
-        self._latest_refresh[table] = latest
-        rows = R.FLATTEN[table](R.ranked_items(R.refresh_pages(responses, table, latest), table))
-        rows = self.stages.materialize(rows.drop("polled_at"))
-        built = R.BUILT[table]
-        self.store.replace_accounts(built, rows, latest.select("account_id"))
+        """Replace the ranking of every listener with a complete refresh. Two items of one
+        rank refuse the write; items with missing or long ids are logged and stay."""
+        # The list of pages, which is small without their content, tells which refreshes are complete.
+        pages = self.stages.materialize(R.page_ids(self.feeds.classified(table), table))
+        latest = self._latest_refresh[table] = self.stages.materialize(R.latest_complete_refresh(pages, table))
+        self.store.replace_accounts(R.BUILT[table], self.feeds.ranking(table, pages), latest)
 
     def record_refresh(self, tables: tuple[str, ...] = (R.TRACKS, R.ARTISTS)) -> None:
         """Set each refreshed listener's refresh time for the given ranking
@@ -121,13 +114,12 @@ class Refresh:
         for table in tables:
             latest = self._latest_refresh.get(table)
             if latest is None:
-                latest = R.latest_complete_refresh(self.feeds.responses(table), table)
+                latest = R.latest_complete_refresh(self.feeds.classified(table), table)
             parts.append(latest.select(
                 "account_id", F.lit(R.BUILT[table]).alias("table_name"),
                 F.date_trunc("millisecond", "polled_at").alias("refreshed_at_utc")))
         times = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        self.store.upsert("table_refresh_log", validated(times, "table_refresh_log"),
-                          ["account_id", "table_name"])
+        self.store.upsert("table_refresh_log", times, ["account_id", "table_name"])
 
     # -- genres ----------------------------------------------------------------------
 
@@ -150,28 +142,22 @@ class Refresh:
     # -- snapshots -----------------------------------------------------------------
 
     def playback(self) -> None:
-        latest = self.stages.materialize(SN.latest_poll(self.feeds.responses("playback_polls"), "playback_polls"))
-        rows = SN.flatten_playback(latest)
-        self.store.replace_accounts("current_playback", validated(rows, "current_playback"),
-                                    latest.select("account_id"))
+        latest = self.stages.materialize(self.feeds.latest("playback_polls"))
+        self.store.replace_accounts("current_playback", SN.flatten_playback(latest), latest)
 
     def queue(self) -> DataFrame:
         """Replace or clear each polled listener's queue; returns the next track
         and how many follow it for the listeners with a queue."""
-        latest = self.stages.materialize(SN.latest_poll(self.feeds.responses("queue_polls"), "queue_polls"))
-        rows = SN.flatten_queue(latest)
-        self.store.replace_accounts("play_queue", validated(rows, "play_queue"),
-                                    latest.select("account_id"))
+        latest = self.stages.materialize(self.feeds.latest("queue_polls"))
+        self.store.replace_accounts("play_queue", SN.flatten_queue(latest), latest)
         return SN.up_next(self.store.read("play_queue"))
 
     def devices(self) -> None:
         """Replace device lists from each listener's latest valid, non-empty poll;
         validity (names present, short, unique) is checked per poll, so a bad
         poll is skipped instead of failing the write."""
-        latest = self.stages.materialize(SN.latest_valid_devices(self.feeds.responses("device_polls")))
-        rows = SN.flatten_devices(latest)
-        self.store.replace_accounts("available_devices", validated(rows, "available_devices"),
-                                    latest.select("account_id"))
+        latest = self.stages.materialize(self.feeds.latest_devices())
+        self.store.replace_accounts("available_devices", SN.flatten_devices(latest), latest)
 
     # -- whole run -------------------------------------------------------------------
 
@@ -207,15 +193,17 @@ def insert_unseen_plays(store: TableStore, batch: DataFrame, stages: Stages | No
     The stored history is partitioned by play date, and a key fixes its date,
     so only the batch's dates are read. The batch is cut from its lineage
     first; its distinct dates (bounded by the calendar span of one batch) are
-    collected and prune the history scan to those partitions.
+    collected and name the partitions to read. Days that many appends have scattered
+    over small files are written anew afterwards.
     """
     store.ensure("listening_history")
     materialize = stages.materialize if stages is not None else materialize_once
     batch = materialize(batch)
     days = [r[0] for r in batch.select("played_at_date_utc").distinct().collect()]
-    stored = store.read("listening_history").where(F.col("played_at_date_utc").isin(days))
+    stored = store.read("listening_history", [f"{DAY}={day}" for day in days])
     fresh = materialize(P.new_plays(batch, stored))
     store.append("listening_history", fresh)
+    store.tidy("listening_history")
     return fresh
 
 

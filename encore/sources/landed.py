@@ -44,12 +44,14 @@ def as_text(kind: T.DataType) -> T.DataType:
 
 
 def parse_payload(df: DataFrame, table: str, payload: str = "payload",
-                  classify_only: bool = False) -> DataFrame:
+                  classify_only: bool = False, fields: T.StructType | None = None) -> DataFrame:
     """Add ``doc`` (the parsed payload), ``kind`` and ``status`` (the HTTP-like
     status of an error body) to landed rows of ``table``. With ``classify_only``
     the payload is parsed for its kind and status alone, which is all the
-    quarantine needs."""
-    schema = CLASSIFY_ONLY if classify_only else S.PAYLOADS[table]
+    quarantine needs; ``fields`` names further fields to parse in that case."""
+    schema = S.PAYLOADS[table]
+    if classify_only:
+        schema = T.StructType([*CLASSIFY_ONLY.fields, *(fields.fields if fields else [])])
     # In brackets, text is an array of one object exactly when it is one object. The
     # parser skips what follows the closing bracket, so the text must end its object.
     # Values are read as text and cast one by one: a wrong one is null by itself.
@@ -78,6 +80,22 @@ def is_usable(table: str) -> Column:
     return F.col("kind").isin(kinds)
 
 
+def latest_response(responses: DataFrame, table: str) -> DataFrame:
+    """Which usable response of each account has the greatest ``polled_at``: account_id,
+    polled_at and response_id (the lowest of those polled at one time)."""
+    best = F.max_by("response_id", F.struct("polled_at", -F.col("response_id")))
+    return (responses.where(is_usable(table)).groupBy("account_id")
+            .agg(F.max("polled_at").alias("polled_at"), best.alias("response_id")))
+
+
+def parse_chosen(landed: DataFrame, chosen: DataFrame, table: str) -> DataFrame:
+    """The landed responses whose response_id is in ``chosen``, one copy of each, parsed. Of
+    an archive of polls a job mostly needs the latest few, so they are chosen by a light
+    parse and only they get the full one."""
+    picked = landed.join(chosen.select("response_id"), "response_id", "left_semi").dropDuplicates(["response_id"])
+    return parse_payload(picked.select(*landed.columns), table)
+
+
 class Landing:
     """The landed tables of one landing folder.
 
@@ -117,10 +135,14 @@ class Landing:
         """Landed rows of ``table`` with the payload parsed and classified."""
         return parse_payload(self.envelope(table), table)
 
-    def classified(self, table: str) -> DataFrame:
-        """Landed rows of ``table`` with only their kind and error status (a
-        light parse)."""
-        return parse_payload(self.envelope(table), table, classify_only=True)
+    def classified(self, table: str, fields: T.StructType | None = None) -> DataFrame:
+        """Landed rows of ``table`` with only their kind and error status, and ``fields`` if
+        any (a light parse)."""
+        return parse_payload(self.envelope(table), table, classify_only=True, fields=fields)
+
+    def chosen(self, table: str, ids: DataFrame) -> DataFrame:
+        """The responses with the given response_ids, parsed (see ``parse_chosen``)."""
+        return parse_chosen(self.envelope(table), ids, table)
 
     def usable(self, table: str) -> DataFrame:
         """Parsed responses a job may use (see ``is_usable``)."""

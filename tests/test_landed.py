@@ -124,7 +124,8 @@ def test_rank_gap_and_complete_refresh(spark):
             if off != 150 or rng != "long_term":
                 pages.append((rid + 1000, "partial", T0, T0, rng, off, json.dumps({"items": []})))
     resp = parse_payload(spark.createDataFrame(pages, S.PAGE_ENVELOPE), R.ARTISTS)
-    rows = R.current_ranking(resp, R.ARTISTS).collect()
+    latest = R.latest_complete_refresh(R.page_ids(resp, R.ARTISTS), R.ARTISTS)
+    rows = R.flatten_top_artists(R.ranked_items(R.refresh_pages(resp, R.ARTISTS, latest), R.ARTISTS)).collect()
     assert sorted((r.account_id, r.rank, r.artist_id, r.artist_image_url) for r in rows) == [
         ("acc", 1, "x", None), ("acc", 2, "y", "u"), ("acc", 51, "z", None)]
 
