@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from encore import schemas as S
 from encore.functions.scalar import observation_time, progress_percent
+from encore.operators.ordering import sliced_nearest
 from encore.operators.plays import track_columns
 from encore.sources.landed import is_usable
 
@@ -160,3 +161,21 @@ def playback_timeline(responses: DataFrame) -> DataFrame:
     w = Window.partitionBy("account_id", "observed_at_utc").orderBy("response_id")
     return (rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
             .drop("_n", "response_id"))
+
+
+# The part of a playback poll that says where the music was heard.
+PLAYING_DEVICE = S.struct(("device", S.struct(("id", S.S), ("name", S.S), ("type", S.S))))
+
+
+def plays_by_device(history: DataFrame, polls: DataFrame) -> DataFrame:
+    """The device on which each play was most likely heard: that of the listener's playback
+    poll nearest in time, also of an idle or paused player. ``polls`` need no more than the
+    fields of ``PLAYING_DEVICE``. Of polls taken at one time the last landed counts. The
+    device is null for listeners without a poll that names one."""
+    named = polls.where((F.col("kind") == "ok") & F.col("doc.device").isNotNull())
+    one = (named.groupBy("account_id", "polled_at")
+           .agg(F.max_by("doc.device", F.struct("landed_at", "response_id")).alias("device")))
+    plays = sliced_nearest(history.select("account_id", "played_at_utc", "track_id"), "played_at_utc", one, "polled_at",
+                           "account_id", lambda time: F.date_trunc("hour", time), "poll")
+    return plays.select("account_id", "played_at_utc", "track_id", F.col("poll._at").alias("polled_at"),
+                        *[F.col(f"poll.device.{c}").alias(f"device_{c}") for c in ("id", "name", "type")])

@@ -671,6 +671,19 @@ LEFT JOIN best o ON o.account_id = b.account_id AND o.time_range = b.time_range
                 AND o.polled_at = p.prev_at AND o.track_id = b.track_id"""
 
 # Query name -> SQL stating its result.
+PLAYS_BY_DEVICE_SQL = f"""
+WITH plays AS ({MERGE_HISTORY_SQL}),
+polls AS (
+  SELECT account_id, polled_at, payload->'$.device' AS device FROM playback_polls
+  WHERE {_OK} AND json_type(payload, '$.device') = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY account_id, polled_at ORDER BY landed_at DESC, response_id DESC) = 1)
+SELECT h.account_id, h.played_at_utc, h.track_id, p.polled_at,
+       p.device->>'$.id' AS device_id, p.device->>'$.name' AS device_name, p.device->>'$.type' AS device_type
+FROM plays h LEFT JOIN polls p ON p.account_id = h.account_id
+QUALIFY row_number() OVER (PARTITION BY h.account_id, h.played_at_utc
+                           ORDER BY abs(epoch_us(h.played_at_utc) - epoch_us(p.polled_at)), p.polled_at) = 1
+"""
+
 RANKING_VS_HISTORY_SQL = f"""WITH {_complete_refresh_cte('top_track_pages', 10, 500, _TRACK_ITEM)},
 service AS (SELECT account_id, track_id, min(rank) AS service_rank FROM ranked
             WHERE time_range = 'short_term' AND track_id IS NOT NULL GROUP BY ALL),
@@ -696,6 +709,7 @@ FROM archive a WHERE NOT EXISTS (
 
 REFERENCE_SQL: dict[str, str] = {
     "ranking_vs_history": RANKING_VS_HISTORY_SQL,
+    "plays_by_device": PLAYS_BY_DEVICE_SQL,
     "import_archive": IMPORT_ARCHIVE_SQL,
     "merge_history": MERGE_HISTORY_SQL,
     "replay_recent_plays": MERGE_HISTORY_SQL,

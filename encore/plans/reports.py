@@ -18,8 +18,10 @@ from encore.operators import listening as L
 from encore.operators import quality as Q
 from encore.operators import rankings as R
 from encore.operators import snapshots as SN
+from encore.operators.recommend import recommended_artists
 from encore.plans.feeds import Feeds
 from encore.schemas import LANDED_TABLES
+from encore.session import Stages
 
 # --- the history and its analytics -------------------------------------------
 
@@ -235,6 +237,19 @@ def playback_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return SN.playback_timeline(Feeds(spark, folder).responses("playback_polls"))
 
 
+def plays_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Every play of the history with the device it was most likely heard on."""
+    f = Feeds(spark, folder)
+    return SN.plays_by_device(f.history, f.landing.classified("playback_polls", SN.PLAYING_DEVICE))
+
+
+def recommend_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten artists for each listener that they have not heard yet, from polls and exports."""
+    f = Feeds(spark, folder)
+    heard = f.history.select("account_id", "artist_id").union(f.archive.select("account_id", "artist_id"))
+    return recommended_artists(heard, Stages(f.spark))
+
+
 # --- landing quality -------------------------------------------------------------
 
 

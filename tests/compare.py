@@ -27,7 +27,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, decimal.Decimal):
         v = float(v)
@@ -36,8 +36,6 @@ def _norm(v):
             return None
         return round(v, 9)
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
         return v.tz_convert("UTC").tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

@@ -19,7 +19,7 @@ JOBS = ["history", "play_items", "history_release_range", "history_newest_first"
         "artists_missing_genres", "tag_lookup_requests", "genres_from_tags", "orphan_genre_artists",
         "orphan_genre_artists_strict", "genre_counts", "single_genre_artists",
         "genre_listening_share", "artist_name_conflicts", "genre_guess", "ranking_history_tracks",
-        "ranking_movement", "poll_actions", "up_next", "device_usage", "playback_timeline",
+        "ranking_movement", "poll_actions", "up_next", "plays_by_device", "device_usage", "playback_timeline",
         "quarantine_bad_responses", "duplicate_landings", "late_landings", "key_violations",
         "play_conflicts", "poll_coverage_gaps", "new_plays"]
 # One-row results: a global aggregate after partial aggregation.
