@@ -127,12 +127,16 @@ class Vocabulary:
         return out
 
     def append(self, text: str, ids: bytes, more: str) -> bytes:
-        """The ids of ``text + more``, given those of ``text``: only its last piece
-        is split and encoded again."""
+        """The ids of ``text + more``, given those of ``text``: only what follows the last
+        space behind another character is split and encoded again. No piece spans such a
+        place, whatever comes later; other last pieces may change, as ``'`` and ``l`` before
+        another ``l``."""
         pieces = self.split(text)
-        tail = pieces[-1] if pieces else ""
-        kept = len(ids) - len(self._encoded[tail]) if tail else 0
-        return ids[:kept] + self.encode(tail + more)
+        at = max(len(pieces) - 1, 0)
+        while at and not (pieces[at].startswith(" ") and not pieces[at - 1][-1].isspace()):
+            at -= 1
+        kept = len(ids) - sum(len(self._encoded[x]) for x in pieces[at:])
+        return ids[:kept] + self.encode("".join(pieces[at:]) + more)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))

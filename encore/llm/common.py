@@ -50,10 +50,12 @@ def with_texts(sample: DataFrame, docs: DataFrame, doc_id: str) -> DataFrame:
 def fit_in_one_task(rows: DataFrame, fit: Callable[[Iterator[pa.RecordBatch]], object]) -> object:
     """Run ``fit`` over a bounded training sample in one executor task and bring
     back what it returns, a model of fixed size. Neither the texts nor the
-    features pass through Spark's driver; a lost task is run again."""
+    features pass through Spark's driver; a lost task is run again. Without any row there is
+    no task, and ``fit`` gets no batches."""
     def run(batches):
         yield pa.record_batch([pa.array([pickle.dumps(fit(batches))], pa.binary())], names=["model"])
-    return pickle.loads(rows.repartition(1).mapInArrow(run, "model binary").first()[0])
+    found = rows.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(found[0]) if found else fit(iter(()))
 
 
 def components(edges: DataFrame, stages: Stages) -> DataFrame:
@@ -79,7 +81,7 @@ def components(edges: DataFrame, stages: Stages) -> DataFrame:
     current = stages.materialize(edges.where("a <> b").select("a", "b").distinct(), "links")
     before = None
     while True:
-        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1000003)).first()
+        state = current.agg(F.count(F.lit(1)), *[F.sum(F.xxhash64("a", "b", F.lit(k)).cast("decimal(20,0)")) for k in (1, 2)]).first()
         if state == before or state[0] == 0:
             break
         before = state

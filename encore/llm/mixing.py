@@ -92,9 +92,9 @@ def source_targets(sizes: DataFrame, schedules: list[list[tuple[float, float]]],
 
 
 def mix_sources(docs: DataFrame, stages: Stages, schedules: list[list[tuple[float, float]]] | None = None,
-                most_repeats: int = MOST_REPEATS) -> DataFrame:
+                most_repeats: int = MOST_REPEATS, mix: str = "mix") -> DataFrame:
     """``docs`` (doc_id, text, source and any other columns) with the mix's
-    decisions in a column ``mix``: size, source_size and target of its source, taken
+    decisions in a column ``mix`` (replacing one of that name): size, source_size and target of its source, taken
     (words the mix takes of the document, repeats counted), and position, the times
     at which its passes are due (none for a document that is not taken).
 
@@ -109,9 +109,9 @@ def mix_sources(docs: DataFrame, stages: Stages, schedules: list[list[tuple[floa
     # One row for each source; Spark broadcasts it where its measured size allows.
     plan = stages.materialize(targets.withColumnRenamed("source", "_s").join(
         sources.select(F.col("source").alias("_n"), n_groups.cast("long").alias("groups")),
-        F.col("_s").eqNullSafe(F.col("_n"))).drop("_n"), "targets")
+        F.col("_s").eqNullSafe(F.col("_n"))).select("_s", F.struct("kind", "source_size", "target", "groups").alias("_plan")), "targets")
     grouped = (sized.join(plan, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-               .withColumn("_group", F.pmod(F.shiftright("_draw", 20), F.col("groups"))))
+               .withColumn("_group", F.pmod(F.shiftright("_draw", 20), F.col("_plan.groups"))))
     groups = grouped.groupBy("source", "_group").agg(F.sum("_size").alias("_words"))
     in_source = Window.partitionBy("source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = groups.select(F.col("source").alias("_s"), F.col("_group").alias("_g"),
@@ -120,24 +120,24 @@ def mix_sources(docs: DataFrame, stages: Stages, schedules: list[list[tuple[floa
                 .rowsBetween(Window.unboundedPreceding, -1))
     placed = (grouped.withColumn("_before", F.coalesce(F.sum("_size").over(in_group), F.lit(0)))
               .join(starts, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_group") == F.col("_g"))))
-    words = F.round("target").cast("long")
-    begins = [F.col("_start") + F.col("_before") + k * F.col("source_size") for k in range(most_repeats)]
+    words = F.round("_plan.target").cast("long")
+    begins = [F.col("_start") + F.col("_before") + k * F.col("_plan.source_size") for k in range(most_repeats)]
     passes = [F.greatest(F.least(F.col("_size"), words - b), F.lit(0)) for b in begins]
-    times = F.array(*[F.when(p > 0, due_time(F.col("kind"), b / F.col("target"), schedules))
+    times = F.array(*[F.when(p > 0, due_time(F.col("_plan.kind"), b / F.col("_plan.target"), schedules))
                       for b, p in zip(begins, passes)])
-    return placed.withColumn("mix", F.struct(
-        F.col("_size").alias("size"), "source_size", "target", sum(passes[1:], passes[0]).alias("taken"),
-        F.array_compact(times).alias("position"))).select(*docs.columns, "mix")
+    return placed.withColumn(mix, F.struct(
+        F.col("_size").alias("size"), "_plan.source_size", "_plan.target", sum(passes[1:], passes[0]).alias("taken"),
+        F.array_compact(times).alias("position"))).select(*[c for c in docs.columns if c != mix], mix)
 
 
-def training_order(mixed: DataFrame) -> DataFrame:
+def training_order(mixed: DataFrame, mix: str = "mix") -> DataFrame:
     """The documents of a mix in training order, each as often as it is taken, with
     whole texts: a pass that the target cuts counts if half the document or more is
     taken."""
-    m = F.col("mix")
+    m = F.col(mix)
     whole = F.round(m["taken"] / F.greatest(m["size"], F.lit(1))).cast("int")
     due = F.explode(F.slice(m["position"], F.lit(1), whole))
-    return (mixed.select(*[c for c in mixed.columns if c != "mix"], due.alias("_due"))
+    return (mixed.select(*[c for c in mixed.columns if c != mix], due.alias("_due"))
             .orderBy("_due").drop("_due"))
 
 

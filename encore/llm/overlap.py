@@ -45,6 +45,7 @@ WORDS = 5
 PERCENT = 80
 CELL_BITS = 20
 CELLS_IN_BLOCK = 4096
+ROWS_AT_ONCE = 2000
 LARGEST_SMALL = 14
 # What comparing candidates costs for each listed shingle, beside listing it.
 COMPARING = 10
@@ -131,6 +132,13 @@ def differing_bits(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return out
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of some rows, so that what is made of one stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 COUNTS = "doc_id long, size int, bits binary, block int, cells binary"
 
 
@@ -142,7 +150,7 @@ def count_shingles(docs: DataFrame, stages: Stages, words: int) -> DataFrame:
 
     def run(batches):
         cells = np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
+        for batch in few_rows(batches):
             sizes, maps = [], []
             for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
@@ -183,8 +191,9 @@ def listed_shingles(docs: DataFrame, commonness: np.ndarray, limit: int, parts:
     """Subsets and rarest shingles of every document, packed by the part of the key
     range they fall in: tasks exchange a few large rows in place of many small ones."""
     def run(batches):
-        for number, batch in enumerate(batches):
-            proofs, lists, seen = ([], []), ([], [], [], []), set()
+        seen: set[int] = set()
+        for number, batch in enumerate(few_rows(batches)):
+            proofs, lists = ([], []), ([], [], [], [])
             for doc_id, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words)):
                 n = len(shingles)
                 if not n or doc_id is None:

@@ -224,25 +224,27 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 250, batch: int = 48,
     return model
 
 
-def train(docs: DataFrame, labelled: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
+def train(docs: DataFrame, labelled: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel | None:
     """Fit on at most ``per_label`` documents of each label. ``docs`` has doc_id and
-    text, ``labelled`` doc_id and label (0 or 1; rows with another are left out)."""
+    text, ``labelled`` doc_id and label (0 or 1; rows with another are left out). None if
+    no row remains."""
     usable = labelled.where(F.col("label").isin(0, 1)).select("doc_id", "label")
     rows = with_texts(sample_per_label(usable, "doc_id", "label", per_label),
                       docs.select("doc_id", "text"), "doc_id").select("text", F.col("label").cast("int"))
 
     def run(batches):
         rows = pa.Table.from_batches(list(batches), schema=pa.schema([("text", pa.string()), ("label", pa.int32())]))
-        return fit(rows["text"].combine_chunks(), rows["label"].to_numpy())
-    return fit_in_one_task(rows, run)
+        return rows.num_rows and fit(rows["text"].combine_chunks(), rows["label"].to_numpy())
+    return fit_in_one_task(rows, run) or None
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
+def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text", score: str = "score") -> DataFrame:
     """``docs`` with the toxicity of each whole text in column ``score`` (replacing a
-    column of that name). Null texts and those without words have 0."""
+    column of that name). Null texts and those without words have 0, and so have all
+    without a model."""
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts))
+        return pa.array(model.score(texts) if model else np.zeros(len(texts)))
     return docs.withColumn(score, scored(F.col(text)))
 
 
