@@ -50,13 +50,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source by its weight and put the documents in training order; a
     document that is taken again comes again."""
-    return mixing.training_order(mixing.mix_sources(docs, Stages(spark))).select(*docs.columns)
+    return mixing.training_order(mixing.mix_sources(docs, Stages(spark), mix="_mix"), "_mix").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document, and their number."""
+    """The token ids of every document, and their number, in the order in which ``docs``
+    were written: ``position`` grows in it. Tables are not read back in that order, but the
+    names of their files and the places of the rows in them tell it."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    docs = docs.select("doc_id", "source", "lang", "text", (F.shiftleft(part, 40) + F.col("_metadata.row_index")).alias("position"))
     coded = bytepairs.with_tokens(docs, bytepairs.read_rank_file())
-    return coded.select("doc_id", "source", "lang", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens")
+    return coded.select("position", "doc_id", "source", "lang", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                        "tokens").orderBy("position")
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
