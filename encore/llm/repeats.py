@@ -126,7 +126,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 def pieces_of(column: pa.Array, min_bytes: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The pieces of some texts, as arrays: the text's row, start and length in bytes, and
     hashes of the anchor and of the whole piece. Texts may have up to 2**28 bytes."""
-    for part in slices(column):
+    for part in slices(column, BYTES_AT_ONCE // 2):
         n = len(part.data) - min_bytes + 1
         if n <= 0:
             continue
@@ -347,15 +347,22 @@ def with_repeats(docs: DataFrame, stages: Stages, text: str = "text", repeats: s
 
 
 @F.arrow_udf(BinaryType())
-def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The bytes of each text outside its spans."""
+def outside(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The bytes of each text outside its spans; none for a null text."""
     out = []
-    for text, cuts in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
-        edges = [0, *(x for c in cuts for x in (c["start"], c["end"])), None]
-        out.append(b"".join([text[i:j] for i, j in zip(edges[::2], edges[1::2])]) if text else b"")
+    for text, cuts in zip(texts, spans):
+        edges = [0, *(x for c in cuts.as_py() for x in (c["start"], c["end"])), None] if text.is_valid else []
+        data = text.as_buffer() if edges else b""
+        out.append(b"".join([data[i:j] for i, j in zip(edges[::2], edges[1::2])]))
     return pa.array(out, pa.binary())
 
 
+def without_spans(text: str, spans: str) -> Column:
+    """The bytes of a text outside its spans. Only texts that have any are sent to Python."""
+    some = F.size(spans) > 0
+    return F.when(some, outside(F.when(some, F.col(text)), F.col(spans))).otherwise(F.coalesce(F.col(text), F.lit("")).cast("binary"))
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document of ``folder`` without repeated bytes, as a digest."""
     docs = with_repeats(table(spark, folder, "documents").select("doc_id", "text"), Stages(spark))

@@ -7,11 +7,10 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from encore.llm import bytepairs, language, mixing, quality, toxicity
-from encore.session import Stages
+from encore.session import Stages, materialize
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, target string, kind int, groups int, mix string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -71,11 +70,11 @@ def test_pipeline_from_end_to_end(spark, tmp_path):
     assert all(bytes(r.tokens) == v.encode(texts[r.doc_id]) and r.n_tokens * 4 == len(r.tokens) for r in rows)
     kept = {r.doc_id for r in rows}
     assert all(i % 3 for i in kept) and len(kept) > 100 and 900 not in kept
-    # The order is that of the mix: documents by the time at which they are due.
-    selected = spark.createDataFrame([d for d in docs[:300] if d[0] in kept], DOCS)
-    due = {r.doc_id: r.at for r in mixing.mix_sources(selected, Stages(spark)).select("doc_id", F.get("mix.position", F.lit(0)).alias("at")).collect()}
-    first = list(dict.fromkeys(r.doc_id for r in rows))
-    assert [due[i] for i in first] == sorted(due[i] for i in first)
+    # The order is that in which the mix stage sorts the documents.
+    before = corpus_pipeline.table(spark, str(tmp_path / "full"), "documents")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        before = materialize(stage(spark, before, str(tmp_path / "full")), name)
+    assert [r.doc_id for r in rows] == [r.doc_id for r in corpus_pipeline.mix(spark, before, "").collect()]
 
 
 def test_pipeline_over_empty_tables(spark, tmp_path):
