@@ -44,9 +44,9 @@ BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # A single space between two characters that are no white space.
 CUT = re.compile(r" (?<=\S )(?=\S)")
-BLOCK_CHARACTERS = 3_000_000
+BLOCK_CHARACTERS = 1_000_000
 PRODUCTS_AT_ONCE = 4_000_000
-KEPT_CUTS, KEPT_CHARACTERS = 250_000, 10_000_000
+KEPT_CUTS, KEPT_CHARACTERS = 120_000, 5_000_000
 # A pair of ids is one number: A's id times this plus B's.
 PAIR = 1 << 16
 
