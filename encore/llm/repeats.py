@@ -309,7 +309,8 @@ def repeated_spans(texts: DataFrame, stages: Stages, min_bytes: int = MIN_BYTES)
     ``spans``, the stretches of repeated bytes, in order. Texts without any have no row; equal
     texts have one."""
     pieces = stages.materialize(cut(texts.withColumn("start", F.lit(0)), min_bytes, min(ANCHOR, min_bytes)), "pieces")
-    several = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Written first: Spark splits a frequent anchor only in a join that no grouping feeds directly.
+    several = stages.materialize(pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
     shared = stages.materialize(pieces.join(several, "anchor"), "shared-pieces")
     kinds = stages.materialize(shared.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "size", "start", "length")).alias("at")), "piece-kinds")
