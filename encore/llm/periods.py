@@ -18,7 +18,6 @@ out of the trees, where a number that occurs once stands for each such gap.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
