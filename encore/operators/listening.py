@@ -183,9 +183,9 @@ def listening_streaks(history: DataFrame) -> DataFrame:
                        F.col("b.start").alias("streak_start"), F.col("b.end").alias("streak_end"))
 
 
-def listening_sessions(history: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
-    """Split each listener's history into sessions separated by pauses longer
-    than ``gap_minutes`` (a pause of exactly the gap stays in the session).
+def plays_in_sessions(plays: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
+    """``plays`` with ``session_no``: each listener's plays split where the pause between
+    two is longer than ``gap_minutes`` (a pause of exactly the gap stays in the session).
 
     A listener can hold a large share of all plays, so the ordering runs inside
     (listener, hour) slices: the previous play time and the running count of
@@ -193,14 +193,43 @@ def listening_sessions(history: DataFrame, gap_minutes: float = 30.0) -> DataFra
     """
     gap_us = int(gap_minutes * 60 * 1_000_000)
     hour = F.date_trunc("hour", "played_at_utc")
-    plays = history.select("account_id", "played_at_utc", "duration_min")
     plays = sliced_lag(plays, ["account_id"], "played_at_utc", ["played_at_utc"], hour)
     prev = F.col("prev_played_at_utc")
     starts = prev.isNull() | ((F.unix_micros("played_at_utc") - F.unix_micros(prev)) > gap_us)
     plays = plays.withColumn("_start", starts.cast("int"))
-    numbered = sliced_running_count(plays, ["account_id"], "played_at_utc", "_start", hour, "session_no")
+    return sliced_running_count(plays, ["account_id"], "played_at_utc", "_start", hour, "session_no")
+
+
+def listening_sessions(history: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
+    """Start, end, plays and minutes of each listener's sessions, which pauses longer than
+    ``gap_minutes`` separate."""
+    numbered = plays_in_sessions(history.select("account_id", "played_at_utc", "duration_min"), gap_minutes)
     return (numbered.groupBy("account_id", F.col("session_no").cast("int").alias("session_no"))
             .agg(F.min("played_at_utc").alias("session_start"),
                  F.max("played_at_utc").alias("session_end"),
                  F.count(F.lit(1)).alias("n_plays"),
                  F.coalesce(F.sum("duration_min"), F.lit(0.0)).alias("minutes")))
+
+
+def weekly_chart(history: DataFrame, size: int = 50) -> DataFrame:
+    """The ``size`` most played tracks of every week (from Monday) over all listeners, ties
+    going to the track with more listeners, then by id. Names are those of the track's latest
+    play in the week. previous_rank is the place a week earlier (null if absent), best_rank
+    and weeks_on_chart count up to the week itself.
+
+    Plays are counted per listener first, so a hit costs a task one row for each listener;
+    only chart rows, ``size`` a week, are ordered by track."""
+    week = F.date_trunc("week", "played_at_date_utc").cast("date")
+    latest = F.struct((-F.unix_micros("played_at_utc")).alias("age"), "account_id", "track_name", "artist")
+    tracks = (history.where("track_id is not null").groupBy(week.alias("week_start"), "track_id", "account_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.min(latest).alias("latest"))
+              .groupBy("week_start", "track_id")
+              .agg(F.sum("n").alias("n_plays"), F.count(F.lit(1)).alias("n_listeners"), F.min("latest").alias("latest")))
+    place = Window.partitionBy("week_start").orderBy(F.desc("n_plays"), F.desc("n_listeners"), "track_id")
+    chart = tracks.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= size)
+    weeks = Window.partitionBy("track_id").orderBy("week_start")
+    before = F.lag(F.struct("week_start", "rank")).over(weeks)
+    return (chart.withColumns({"_before": before, "best_rank": F.min("rank").over(weeks), "weeks_on_chart": F.row_number().over(weeks)})
+            .select("week_start", "rank", "track_id", "latest.track_name", "latest.artist", "n_plays", "n_listeners",
+                    F.when(F.col("_before.week_start") == F.date_sub("week_start", 7), F.col("_before.rank")).alias("previous_rank"),
+                    "best_rank", "weeks_on_chart"))

@@ -707,7 +707,27 @@ SELECT account_id, started AS played_at_utc, track_name, artist, artist_id, trac
 FROM archive a WHERE NOT EXISTS (
   SELECT 1 FROM stored s WHERE a.account_id = s.account_id AND a.started = date_trunc('second', s.played_at_utc))"""
 
+WEEKLY_CHART_SQL = f"""
+WITH heard AS ({IMPORT_ARCHIVE_SQL}),
+plays AS (SELECT *, CAST(date_trunc('week', played_at_date_utc) AS DATE) AS week_start FROM heard WHERE track_id IS NOT NULL),
+names AS (
+  SELECT * FROM plays
+  QUALIFY row_number() OVER (PARTITION BY week_start, track_id ORDER BY played_at_utc DESC, account_id) = 1
+),
+counts AS (SELECT week_start, track_id, count(*) AS n_plays, count(DISTINCT account_id) AS n_listeners FROM plays GROUP BY ALL),
+chart AS (
+  SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY n_plays DESC, n_listeners DESC, track_id) AS rank
+  FROM counts QUALIFY rank <= 50
+)
+SELECT c.week_start, c.rank, c.track_id, n.track_name, n.artist, c.n_plays, c.n_listeners,
+       (SELECT max(p.rank) FROM chart p WHERE p.track_id = c.track_id AND p.week_start = c.week_start - 7) AS previous_rank,
+       (SELECT min(p.rank) FROM chart p WHERE p.track_id = c.track_id AND p.week_start <= c.week_start) AS best_rank,
+       (SELECT count(*) FROM chart p WHERE p.track_id = c.track_id AND p.week_start <= c.week_start) AS weeks_on_chart
+FROM chart c JOIN names n USING (week_start, track_id)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "weekly_chart": WEEKLY_CHART_SQL,
     "ranking_vs_history": RANKING_VS_HISTORY_SQL,
     "plays_by_device": PLAYS_BY_DEVICE_SQL,
     "import_archive": IMPORT_ARCHIVE_SQL,

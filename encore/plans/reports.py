@@ -18,7 +18,10 @@ from encore.operators import listening as L
 from encore.operators import quality as Q
 from encore.operators import rankings as R
 from encore.operators import snapshots as SN
+from encore.operators.changes import listening_changes as lasting_changes
+from encore.operators.names import near_artist_names as near_names_of
 from encore.operators.recommend import recommended_artists
+from encore.operators.sequences import track_sequences as frequent_runs
 from encore.plans.feeds import Feeds
 from encore.schemas import LANDED_TABLES
 from encore.session import Stages
@@ -130,6 +133,23 @@ def approx_referenced_artists(spark: SparkSession, folder: str) -> DataFrame:
     return ids.agg(F.hll_sketch_estimate(F.hll_sketch_agg("artist_id", F.lit(16))).alias("n_artists"))
 
 
+def weekly_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 most played tracks of every week, from polls and exports."""
+    return L.weekly_chart(Feeds(spark, folder).heard)
+
+
+def listening_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a listener began to play lastingly more or less, to notice who
+    drifts away or comes back."""
+    return lasting_changes(Feeds(spark, folder).heard)
+
+
+def track_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of tracks often played one after another, for playlists and for what to queue next."""
+    f = Feeds(spark, folder)
+    return frequent_runs(f.heard, Stages(f.spark))
+
+
 # --- genres --------------------------------------------------------------------
 
 
@@ -150,6 +170,13 @@ def tag_lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
     return G.tag_lookup_requests(f.missing, f.responses("tag_responses"))
 
 
+def near_artist_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag replies under a slightly different spelling for artists still without
+    genres, to take their genres over after a check."""
+    f = Feeds(spark, folder)
+    return near_names_of(G.tag_lookup_requests(f.missing, f.responses("tag_responses")), f.name_genres, Stages(f.spark))
+
+
 def genres_from_tags(spark: SparkSession, folder: str) -> DataFrame:
     return Feeds(spark, folder).name_genres
 
