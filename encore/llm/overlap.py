@@ -237,26 +237,35 @@ def listed_shingles(docs: DataFrame, commonness: np.ndarray, limit: int, parts:
     return docs.mapInArrow(run, LISTED)
 
 
-SHARED = "key long, proof boolean, id long, size int, place int"
+SHARED = "key long, proof boolean, id long, size int, place int, first long, meets boolean"
 
 
-def shared_only(listed: DataFrame) -> DataFrame:
-    """Unpack the lists, leaving out keys that one document alone has. Lists of
-    common shingles lie in several tasks, so all their rows stay."""
+def shared_only(listed: DataFrame, percent: int) -> DataFrame:
+    """Unpack the lists, leaving out keys that one document alone has.
+
+    A list that lies whole in one task gets its ``first`` document, that with the fewest
+    rarer shingles, and whether each other one ``meets`` it: can link with it. Of a list of
+    two, and of equal sets, only that pair is left, without a key. Lists of common shingles
+    lie in several tasks, so all their rows stay and have no ``first`` yet."""
     def unpack(rows: list[dict], proof: bool) -> pa.RecordBatch | None:
         rows = [r for r in rows if r["proof"] == proof]
         if not rows:
             return None
         keys, ids, sizes, places = (np.concatenate([np.frombuffer(r[c], kind) for r in rows]) for c, kind in
                                     (("keys", np.uint64), ("ids", np.int64), ("sizes", np.int32), ("places", np.int32)))
-        order = np.argsort(keys, kind="stable")
-        same = keys[order][1:] == keys[order][:-1]
-        shared = np.concatenate((same, [False])) | np.concatenate(([False], same))
-        if not proof:
-            shared |= keys[order] >> np.uint64(56) >= COMMON
-        kept = order[shared]
-        return pa.record_batch([pa.array(keys[kept].view(np.int64)), pa.array([proof] * len(kept), pa.bool_()),
-                                pa.array(ids[kept]), pa.array(sizes[kept]), pa.array(places[kept])],
+        order = np.lexsort((ids, places, keys))
+        keys, ids, sizes, places = keys[order], ids[order], sizes[order].astype(np.int64), places[order]
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        members = np.diff(np.append(starts, len(keys)))
+        start, members = np.repeat(starts, members), np.repeat(members, members)
+        common = np.full(len(keys), not proof) & (keys >> np.uint64(56) >= COMMON)
+        first, least = ids[start], percent * (sizes + sizes[start])
+        meets = ((sizes - places) * (100 + percent) >= least) & ((sizes[start] - places[start]) * (100 + percent) >= least) | proof
+        as_list = common | (members > 2) & (not proof)
+        kept = np.flatnonzero(as_list | (ids != first))
+        return pa.record_batch([pa.array(keys[kept].view(np.int64), mask=~as_list[kept]), pa.array([proof] * len(kept), pa.bool_()),
+                                pa.array(ids[kept]), pa.array(sizes[kept].astype(np.int32)), pa.array(places[kept]),
+                                pa.array(first[kept], mask=common[kept]), pa.array(meets[kept], mask=common[kept])],
                                names=[c.split()[0] for c in SHARED.split(", ")])
 
     def run(batches):
@@ -335,29 +344,39 @@ def near_copies(docs: DataFrame, stages: Stages, words: int = WORDS, percent: in
              .agg(F.count(F.lit(1)).alias("k")).collect()}
     limit = boundary(sizes, percent)
     parts = max(1, ceil(by_cell.sum() * (100 - percent) / 100 / LISTED_IN_PART))
-    shared = stages.materialize(shared_only(listed_shingles(docs, commonness, limit, parts, words, percent)), "shared")
+    shared = stages.materialize(shared_only(listed_shingles(docs, commonness, limit, parts, words, percent), percent), "shared")
 
     # One document of each list, that with the fewest rarer shingles, meets all others.
-    first = shared.groupBy("key", "proof").agg(F.min(F.struct("place", "id", "size")).alias("f"), F.max("id").alias("most"),
-                                               F.min("id").alias("least")).where("most > least")
+    stars = stages.materialize(shared.where("id <> first").groupBy("first", "id")
+                               .agg(F.max("meets").alias("meets"), F.max("proof").alias("proof")), "stars")
+    common = shared.where("first is null").drop("first", "meets")
+    first = common.groupBy("key").agg(F.min(F.struct("place", "id", "size")).alias("f"), F.max("id").alias("most"),
+                                      F.min("id").alias("least")).where("most > least")
     enough = ("({0} - {1}) * {p100} >= {p} * ({0} + {2}) and ({2} - {3}) * {p100} >= {p} * ({0} + {2})"
               .format("size", "place", "f.size", "f.place", p=percent, p100=100 + percent))
     met = stages.materialize(
-        shared.join(first, ["key", "proof"]).where("id <> f.id").where(f"proof or ({enough})")
-        .select(F.least("id", "f.id").alias("a"), F.greatest("id", "f.id").alias("b"), "proof")
+        common.join(first, "key").where("id <> f.id").where(enough).select("id", F.col("f.id").alias("first"), "proof")
+        .union(stars.where("meets").select("id", "first", "proof"))
+        .select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b"), "proof")
         .groupBy("a", "b").agg(F.max("proof").alias("proof")), "met")
-    lists = shared.where("not proof")
     maps = counts.where("size is not null").select("doc_id", "size", "bits")
     links = stages.materialize(
         met.where("proof").select("a", "b").union(
             linked_pairs(met.where("not proof").select("a", "b"), docs, stages, maps, words, percent)), "linked")
     groups = stages.materialize(components(links, stages), "groups")
 
-    # What is left: pairs within a list that are in different groups so far.
-    placed = (lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    mixed = placed.groupBy("key").agg(F.min(F.struct("place", "id", "component")).alias("f"), F.min("component").alias("c1"),
-                                      F.max("component").alias("c2")).where("c1 < c2").select("key", "f.component")
-    several = stages.materialize(placed.join(mixed.withColumnRenamed("component", "first"), "key"), "several")
+    # What is left: pairs within a list that are in different groups so far. Few pairs with
+    # a first document are, so they are found before the lists that hold them.
+    def placed(rows: DataFrame, column: str = "id", out: str = "component") -> DataFrame:
+        of = groups.select(F.col("id").alias(column), F.col("component").alias(out))
+        return rows.join(of, column, "left").withColumn(out, F.coalesce(out, column))
+    apart = stages.materialize(placed(placed(stars.select("first", "id")), "first", "other").where("component <> other")
+                               .select("first", "id", "other"), "apart")
+    mixed = (placed(common).groupBy("key").agg(F.min(F.struct("place", "id", "component")).alias("f"), F.min("component").alias("c1"),
+                                               F.max("component").alias("c2")).where("c1 < c2").select("key", F.col("f.component").alias("other")))
+    lists = shared.where("key is not null").select("key", "id", "size", "place", "first")
+    mixed = stages.materialize(lists.join(apart, ["first", "id"]).select("key", "other").distinct().union(mixed), "mixed")
+    several = stages.materialize(placed(lists.drop("first").join(mixed.withColumnRenamed("other", "first"), "key")), "several")
     others = several.where("component <> first").select("key", *[F.col(c).alias(f"_{c}") for c in ("id", "size", "place", "component")])
     enough = ("(size - place) * {p100} >= {p} * (size + _size) and (_size - _place) * {p100} >= {p} * (size + _size)"
               .format(p=percent, p100=100 + percent))
