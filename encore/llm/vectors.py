@@ -3,9 +3,12 @@
 Unit vectors with a cosine of at least ``c`` lie within epsilon = sqrt(2 - 2c) of each
 other. Vectors are sorted by the cells of a grid with that spacing, laid over their
 leading principal dimensions, and the sorted sequence is cut into intervals of equal
-length. Intervals of intervals form a tree. The join starts with the whole sequence
-against itself and goes down the tree, dropping every pair of intervals whose boxes
-are more than epsilon apart; pairs that reach the bottom are compared in full.
+length. Pairs of intervals whose boxes are more than epsilon apart are dropped; the
+others are compared in full.
+
+In many dimensions few boxes are apart, so nearly all intervals meet. They are not
+shuffled for that: every task reads two shares of the stored sequence and compares the
+intervals of one with those of the other. What lies on disk is the sequence itself.
 
 Equal vectors are joined once and count as often as they occur. A pair of intervals
 returns sums and one group mark for each vector, never its links one by one.
@@ -17,26 +20,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from encore.llm.common import components, table
 from encore.session import Stages
 
 COSINE = 0.9
 GRID_DIMENSIONS = 6
-INTERVAL = 512
-BRANCHES = 3  # as a power of two
+INTERVAL = 1024
 
 
-def matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """A list column without nulls as unit vectors in double precision, filled up
-    with zeros to ``width``."""
+def numbers(vectors: pa.Array, width: int) -> np.ndarray:
+    """A list column without nulls in its own precision, filled up with zeros to ``width``."""
     lengths = np.diff(vectors.offsets.to_numpy())
-    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    out = np.zeros((len(vectors), width))
+    flat = vectors.flatten().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(vectors), width), flat.dtype)
     out[np.arange(width) < lengths[:, None]] = flat
-    out /= np.maximum(np.abs(out).max(axis=1, keepdims=True), 1e-300)
-    return out / np.linalg.norm(out, axis=1, keepdims=True)
+    return out
+
+
+def unit(x: np.ndarray, precision: type = np.float64) -> np.ndarray:
+    """The rows of ``x`` at length one."""
+    largest = np.abs(x).max(axis=1, keepdims=True)
+    x = np.divide(x, largest, dtype=np.result_type(x, precision)).astype(precision, copy=False)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """A list column without nulls as unit vectors in double precision."""
+    return unit(numbers(vectors, width))
 
 
 def principal_dimensions(distinct: DataFrame, width: int, keep: int) -> np.ndarray:
@@ -78,8 +89,8 @@ def intervals(distinct: DataFrame, axes: np.ndarray, width: int, epsilon: float,
             yield interval(pa.concat_batches(held))
 
     def interval(rows):
-        x = matrix(pa.array(rows.column(3).to_pylist()), width)
-        at = x @ axes
+        x = numbers(rows.column(3), width)
+        at = unit(x) @ axes
         return pa.record_batch([rows.column(0).slice(0, 1), pa.array([rows.column(1).to_numpy().tobytes()]),
                                 pa.array([rows.column(2).to_numpy().tobytes()]), pa.array([x.tobytes()]),
                                 pa.array([at.min(axis=0).tolist()]), pa.array([at.max(axis=0).tolist()])],
@@ -89,41 +100,34 @@ def intervals(distinct: DataFrame, axes: np.ndarray, width: int, epsilon: float,
             .mapInArrow(pack, INTERVALS))
 
 
-def close_intervals(boxes: DataFrame, epsilon: float, count: int) -> DataFrame:
-    """Pairs (a, b) of intervals, a <= b, whose boxes are within epsilon, found from
-    the top of the tree downwards."""
-    levels = [boxes]
-    while count > 1:
-        count = -(-count >> BRANCHES)
-        n = F.size("low")
-        levels.append(levels[-1].groupBy(F.shiftright("number", BRANCHES).alias("number")).agg(
-            F.array(*[F.min(F.col("low")[i]) for i in range(GRID_DIMENSIONS)]).alias("low"),
-            F.array(*[F.max(F.col("high")[i]) for i in range(GRID_DIMENSIONS)]).alias("high")))
-    pairs = levels[-1].select(F.col("number").alias("a"), F.col("number").alias("b"))
-    for level in levels[-2::-1]:
-        sides = [level.select(F.shiftright("number", BRANCHES).alias(s), F.col("number").alias(f"{s}_next"),
-                              F.col("low").alias(f"{s}_low"), F.col("high").alias(f"{s}_high")) for s in "ab"]
-        gaps = F.zip_with(F.zip_with("a_low", "b_high", lambda x, y: x - y), F.zip_with("b_low", "a_high", lambda x, y: x - y),
-                          lambda x, y: F.pow(F.greatest(x, y, F.lit(0.0)), F.lit(2)))
-        near = F.aggregate(gaps, F.lit(0.0), lambda total, x: total + x) <= epsilon * epsilon + 1e-9
-        pairs = (pairs.join(sides[0], "a").join(sides[1], "b").where((F.col("a_next") <= F.col("b_next")) & near)
-                 .select(F.col("a_next").alias("a"), F.col("b_next").alias("b")))
-    return pairs
+def close_intervals(packed: DataFrame, epsilon: float) -> DataFrame:
+    """Pairs (a, b) of intervals, a <= b, whose boxes are within epsilon, with the vectors
+    of both. Spark pairs the partitions of ``packed``, which it reads anew for each task."""
+    a, b = (packed.select(F.col("place").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("ids", "weights", "vectors", "low", "high")])
+            for s in "ab")
+    apart = [F.greatest(F.col("low_a")[i] - F.col("high_b")[i], F.col("low_b")[i] - F.col("high_a")[i], F.lit(0.0))
+             for i in range(GRID_DIMENSIONS)]
+    near = sum((x * x for x in apart), F.lit(0.0)) <= epsilon * epsilon + 1e-9
+    return a.join(b.hint("shuffle_replicate_nl"), (F.col("a") <= F.col("b")) & near).drop("low_a", "high_a", "low_b", "high_b")
 
 
 COMPARED = "id long, n_links long, mark long"
 
 
-def compare(pairs: DataFrame, packed: DataFrame, width: int, cosine: float) -> DataFrame:
+def compare(pairs: DataFrame, width: int, precision: type, cosine: float) -> DataFrame:
     """Links within each pair of intervals: for each vector that has any, how many
-    vectors it links with there, and the smallest id of its group there."""
-    sides = [packed.select(F.col("number").alias(s), F.col("ids").alias(f"ids_{s}"), F.col("weights").alias(f"weights_{s}"),
-                           F.col("vectors").alias(f"vectors_{s}")) for s in "ab"]
+    vectors it links with there, and the smallest id of its group there. ``precision`` is
+    that of the stored vectors. Cosines are judged in double precision; single precision
+    only tells pairs of intervals that are far from any link."""
+    margin = 4 * (width + 4) * float(np.finfo(np.float32).eps)
 
     def links(row):
         (ids_a, n_a, x_a), (ids_b, n_b, x_b) = (
             (np.frombuffer(row[f"ids_{s}"], np.int64), np.frombuffer(row[f"weights_{s}"], np.int64),
-             np.frombuffer(row[f"vectors_{s}"]).reshape(-1, width)) for s in "ab")
+             np.frombuffer(row[f"vectors_{s}"], precision).reshape(-1, width)) for s in "ab")
+        if row["a"] != row["b"] and (unit(x_a, np.float32) @ unit(x_b, np.float32).T).max() < cosine - margin:
+            return None
+        x_a, x_b = unit(x_a), unit(x_b)
         linked = x_a @ x_b.T >= cosine
         alone = row["a"] == row["b"]
         if alone:
@@ -152,7 +156,7 @@ def compare(pairs: DataFrame, packed: DataFrame, width: int, cosine: float) -> D
                 out = links(batch.slice(i, 1).to_pylist()[0])
                 if out is not None:
                     yield out
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, COMPARED)
+    return pairs.mapInArrow(run, COMPARED)
 
 
 def near_vectors(vectors: DataFrame, stages: Stages, cosine: float = COSINE, interval: int = INTERVAL) -> DataFrame:
@@ -162,7 +166,9 @@ def near_vectors(vectors: DataFrame, stages: Stages, cosine: float = COSINE, int
 
     Vectors that are null, zero, or hold a null or a number that is not finite link
     with nothing. A shorter vector counts as filled up with zeros."""
-    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
+                             F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(finite & F.exists("vector", lambda x: x != 0))
     distinct = stages.materialize(usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight"))
@@ -176,12 +182,7 @@ def near_vectors(vectors: DataFrame, stages: Stages, cosine: float = COSINE, int
     if axes.shape[1] < GRID_DIMENSIONS:
         axes = np.pad(axes, ((0, 0), (0, GRID_DIMENSIONS - axes.shape[1])))
     packed = stages.materialize(intervals(distinct, axes, width, epsilon, interval), "intervals")
-    # One row for each interval, so numbering them in one task is a small sort.
-    numbers = stages.materialize(packed.select("place", "low", "high", (
-        F.row_number().over(Window.orderBy("place")) - 1).cast("long").alias("number")), "boxes")
-    pairs = close_intervals(numbers.select("number", "low", "high"), epsilon, numbers.count())
-    packed = packed.join(numbers.select("place", "number"), "place")
-    found = stages.materialize(compare(pairs.repartition("a", "b"), packed, width, cosine), "compared")
+    found = stages.materialize(compare(close_intervals(packed, epsilon), width, np.float32 if single else np.float64, cosine), "compared")
     links = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("mark").alias("b")), stages)
     known = (distinct.join(links, "id", "left").join(groups, "id", "left")

@@ -97,6 +97,18 @@ def test_vectors_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (300, 301, 302, 303))
 
 
+def test_single_precision_vectors_meet_without_a_shuffle(spark, capsys):
+    draw = np.random.default_rng(1)
+    x = np.repeat(draw.standard_normal((40, 32)), 3, axis=0) + draw.standard_normal((120, 32)) * 0.2
+    x = x.astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    got = {r["vec_id"]: r["n_links"] for r in vectors.near_vectors(table, Stages(spark), interval=16).collect()}
+    assert [got[i] for i in range(120)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    vectors.close_intervals(spark.createDataFrame([], vectors.INTERVALS), 0.4).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_tokens_round_trip_and_appending():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
