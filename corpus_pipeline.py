@@ -56,12 +56,13 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document, and their number, in the order in which ``docs``
     were written: ``position`` grows in it. Tables are not read back in that order, but the
-    names of their files and the places of the rows in them tell it."""
+    names of their files and the places of the rows in them tell it. Texts are sorted before
+    they are encoded, as sorting first samples its input and would have them encoded twice."""
     part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
-    docs = docs.select("doc_id", "source", "lang", "text", (F.shiftleft(part, 40) + F.col("_metadata.row_index")).alias("position"))
+    docs = docs.select("doc_id", "source", "lang", "text", (F.shiftleft(part, 40) + F.col("_metadata.row_index")).alias("position")).orderBy("position")
     coded = bytepairs.with_tokens(docs, bytepairs.read_rank_file())
     return coded.select("position", "doc_id", "source", "lang", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-                        "tokens").orderBy("position")
+                        "tokens")
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.common import table
-from encore.llm.textarrays import mix, prefix_sums, span_hashes
+from encore.llm.textarrays import mix, prefix_sums, slices, span_hashes
 
 # How the text is split before merging; merges never cross two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 400_000
+CACHED_PIECES, CACHED_PAIRS = 200_000, 400_000
 SIDE_BY_SIDE_BYTES = 48
-BATCH_CHARACTERS = 2_000_000
+BATCH_CHARACTERS = 1_000_000
 
 
 class PrefixTable:
@@ -78,7 +78,7 @@ class Vocabulary:
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}
         self._encoded: dict[str, bytes] = _Pieces(self)
         self._tokens = _TokenTable(self)
 
@@ -95,12 +95,12 @@ class Vocabulary:
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves these two tokens side by side."""
-        known = self._apart.get((left, right))
+        known = self._apart.get(left << 32 | right)
         if known is None:
-            if len(self._apart) > 2_000_000:
+            if len(self._apart) > CACHED_PAIRS:
                 self._apart.clear()
             both = self.token_bytes[left] + self.token_bytes[right]
-            known = self._apart[left, right] = self.merge(both) == [left, right]
+            known = self._apart[left << 32 | right] = self.merge(both) == [left, right]
         return known
 
     def encode(self, text: str) -> bytes:
@@ -116,9 +116,13 @@ class Vocabulary:
                 size += len(texts[end])
                 end += 1
             pieces = [self.split(x) for x in texts[start:end]]
+            used = set().union(*pieces)
             if len(self._encoded) > CACHED_PIECES:
+                # Frequent pieces are among those just used.
+                again = {x: self._encoded[x] for x in used.intersection(self._encoded)}
                 self._encoded.clear()
-            new = [x for x in set().union(*pieces).difference(self._encoded) if len(x) * 4 <= SIDE_BY_SIDE_BYTES
+                self._encoded.update(again)
+            new = [x for x in used.difference(self._encoded) if len(x) * 4 <= SIDE_BY_SIDE_BYTES
                    or len(x.encode()) <= SIDE_BY_SIDE_BYTES]
             if new:
                 self._encoded.update(zip(new, self._tokens.encode([x.encode() for x in new])))
@@ -257,13 +261,20 @@ def read_rank_file(path: str | None = None) -> bytes:
         return f.read()
 
 
+def encoded_column(known: Vocabulary, texts: pa.Array) -> pa.Array:
+    """The token ids of each text. Only some texts at a time are Python strings."""
+    parts = [pa.array(known.encode_all(texts.slice(part.first, len(part)).fill_null("").to_pylist()), pa.binary())
+             for part in slices(texts, BATCH_CHARACTERS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+
 def with_tokens(docs: DataFrame, rank_file: bytes, text: str = "text", tokens: str = "tokens") -> DataFrame:
     """``docs`` with the token ids of each whole text in the binary column
     ``tokens`` (replacing a column of that name). A null text counts as empty and
     has no tokens."""
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array(vocabulary(rank_file).encode_all(texts.fill_null("").to_pylist()), pa.binary())
+        return encoded_column(vocabulary(rank_file), texts)
     return docs.withColumn(tokens, encoded(F.col(text)))
 
 

@@ -77,5 +77,15 @@ def test_pipeline_from_end_to_end(spark, tmp_path):
     assert [r.doc_id for r in rows] == [r.doc_id for r in corpus_pipeline.mix(spark, before, "").collect()]
 
 
+def test_texts_are_encoded_after_sorting(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    folder = save(spark, tmp_path, [(1, "some words", "en", "a", 0, "x", 1, 1, "y")], [])
+    coded = corpus_pipeline.encode(spark, corpus_pipeline.table(spark, folder, "documents"), folder)
+    plan = coded._jdf.queryExecution().optimizedPlan().toString()
+    # What comes first in a plan is done last.
+    assert 0 <= plan.index("ArrowEvalPython") < plan.index("Sort [")
+
+
 def test_pipeline_over_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, save(spark, tmp_path, [], [])).count() == 0
